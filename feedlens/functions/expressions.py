@@ -77,5 +77,6 @@ def url_file_name(url: str | Column) -> Column:
 def percent_text(ratio: str | Column) -> Column:
     """ratio x 100, rounded half-to-even to four decimals, printed with four
     decimals and a percent sign; NULL stays NULL."""
-    pct = F.bround(_col(ratio).cast("double") * F.lit(100.0), 4)
-    return F.format_string("%.4f%%", pct)
+    r = _col(ratio)
+    pct = F.bround(r.cast("double") * F.lit(100.0), 4)
+    return F.when(r.isNotNull(), F.format_string("%.4f%%", pct))

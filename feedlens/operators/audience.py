@@ -269,16 +269,16 @@ ORDER BY users DESC, month
 
 DAILY_LIKES_VIEWS_SQL = """
 SELECT CAST(time AS DATE) AS date,
-       CAST(count_if(action = 'like') AS BIGINT) AS likes,
-       CAST(count_if(action = 'view') AS BIGINT) AS views
+       count(*) FILTER (WHERE action = 'like') AS likes,
+       count(*) FILTER (WHERE action = 'view') AS views
 FROM feed_actions GROUP BY 1
 """
 
 POST_RANKING_SQL = """
 SELECT post_id, views, likes, CAST(likes AS DOUBLE) / NULLIF(views, 0) AS ctr, coverage
 FROM (SELECT post_id,
-             CAST(count_if(action = 'view') AS BIGINT) AS views,
-             CAST(count_if(action = 'like') AS BIGINT) AS likes,
+             count(*) FILTER (WHERE action = 'view') AS views,
+             count(*) FILTER (WHERE action = 'like') AS likes,
              count(DISTINCT user_id) AS coverage
       FROM feed_actions WHERE post_id IS NOT NULL GROUP BY post_id)
 ORDER BY likes DESC, post_id
@@ -307,8 +307,8 @@ FROM feed_actions GROUP BY 1, 2
 DAILY_CTR_BY_OS_SQL = """
 SELECT date, os, dau, likes, views, CAST(likes AS DOUBLE) / NULLIF(views, 0) AS ctr
 FROM (SELECT CAST(time AS DATE) AS date, os, count(DISTINCT user_id) AS dau,
-             CAST(count_if(action = 'like') AS BIGINT) AS likes,
-             CAST(count_if(action = 'view') AS BIGINT) AS views
+             count(*) FILTER (WHERE action = 'like') AS likes,
+             count(*) FILTER (WHERE action = 'view') AS views
       FROM feed_actions GROUP BY 1, 2)
 """
 
@@ -316,8 +316,8 @@ WEEKLY_KPIS_SQL = """
 SELECT week, wau, likes, views, CAST(likes AS DOUBLE) / NULLIF(views, 0) AS ctr
 FROM (SELECT CAST(date_trunc('week', CAST(time AS DATE)) AS DATE) AS week,
              count(DISTINCT user_id) AS wau,
-             CAST(count_if(action = 'like') AS BIGINT) AS likes,
-             CAST(count_if(action = 'view') AS BIGINT) AS views
+             count(*) FILTER (WHERE action = 'like') AS likes,
+             count(*) FILTER (WHERE action = 'view') AS views
       FROM feed_actions GROUP BY 1)
 """
 
@@ -325,8 +325,8 @@ TOP_POSTS_PER_DAY_SQL = """
 SELECT date, CAST(rank AS INTEGER) AS rank, post_id, likes, views FROM (
   SELECT *, row_number() OVER (PARTITION BY date ORDER BY likes DESC, post_id) AS rank
   FROM (SELECT CAST(time AS DATE) AS date, post_id,
-               CAST(count_if(action = 'like') AS BIGINT) AS likes,
-               CAST(count_if(action = 'view') AS BIGINT) AS views
+               count(*) FILTER (WHERE action = 'like') AS likes,
+               count(*) FILTER (WHERE action = 'view') AS views
         FROM feed_actions WHERE post_id IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= {k}
 """
@@ -335,8 +335,8 @@ USER_LIFETIME_SUMMARY_SQL = """
 SELECT user_id, min(CAST(time AS DATE)) AS first_day, max(CAST(time AS DATE)) AS last_day,
        count(DISTINCT CAST(time AS DATE)) AS active_days,
        count(DISTINCT date_trunc('week', CAST(time AS DATE))) AS active_weeks,
-       CAST(count_if(action = 'view') AS BIGINT) AS views,
-       CAST(count_if(action = 'like') AS BIGINT) AS likes,
+       count(*) FILTER (WHERE action = 'view') AS views,
+       count(*) FILTER (WHERE action = 'like') AS likes,
        count(DISTINCT post_id) AS posts
 FROM feed_actions GROUP BY user_id
 """
@@ -344,6 +344,6 @@ FROM feed_actions GROUP BY user_id
 DAILY_MESSAGE_ACTIVITY_SQL = """
 SELECT CAST(time AS DATE) AS date, count(*) AS messages,
        count(DISTINCT user_id) AS senders, count(DISTINCT receiver_id) AS receivers,
-       CAST(count_if(receiver_id = user_id) AS BIGINT) AS self_messages
+       count(*) FILTER (WHERE receiver_id = user_id) AS self_messages
 FROM message_actions GROUP BY 1
 """

@@ -94,8 +94,8 @@ def kpi_report(kpis: DataFrame) -> DataFrame:
 KPI_WINDOW_SQL = """
 SELECT date, dau, likes, views, CAST(likes AS DOUBLE) / NULLIF(views, 0) AS ctr
 FROM (SELECT CAST(time AS DATE) AS date, count(DISTINCT user_id) AS dau,
-             CAST(count_if(action = 'like') AS BIGINT) AS likes,
-             CAST(count_if(action = 'view') AS BIGINT) AS views
+             count(*) FILTER (WHERE action = 'like') AS likes,
+             count(*) FILTER (WHERE action = 'view') AS views
       FROM feed_actions
       WHERE CAST(time AS DATE) BETWEEN {first} AND {last}
       GROUP BY 1)

@@ -345,8 +345,8 @@ def segment_summary_audit(
 _ACTIVITY_CTES_SQL = """
 f AS (
   SELECT CAST(time AS DATE) AS event_date, user_id,
-         CAST(count_if(action = 'view') AS BIGINT) AS views,
-         CAST(count_if(action = 'like') AS BIGINT) AS likes,
+         count(*) FILTER (WHERE action = 'view') AS views,
+         count(*) FILTER (WHERE action = 'like') AS likes,
          CASE WHEN max(gender) = 1 THEN 'male' ELSE 'female' END AS gender,
          max(age) AS age, max(os) AS os
   FROM feed_actions WHERE CAST(time AS DATE) BETWEEN {first} AND {last}
