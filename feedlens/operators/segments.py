@@ -41,10 +41,17 @@ def yesterday(as_of: dt.date | str) -> dt.date:
 
 
 def _attributes() -> list:
+    """Recorded attributes of a user's rows: gender label, maximum age and os.
+
+    The os maximum is taken over the set of the user's distinct os values
+    (one or two per day): a string max() buffer would force a sort-based
+    aggregate over the raw rows, while a small set keeps the aggregate
+    hash-based.  Both orders strings the same way.
+    """
     return [
         gender_label(F.max("gender")).alias("gender"),
         F.max("age").alias("age"),
-        F.max("os").alias("os"),
+        F.array_max(F.collect_set("os")).alias("os"),
     ]
 
 
@@ -124,14 +131,46 @@ def user_inbound_messages(messages: DataFrame, as_of) -> DataFrame:
 
 def merge_user_days(feed_side: DataFrame, message_side: DataFrame) -> DataFrame:
     """Full outer merge on (event_date, user_id, gender, age, os), NULL
-    matching NULL; the measures of a missing side stay NULL."""
-    f, m = feed_side.alias("f"), message_side.alias("m")
-    cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"m.{k}")) for k in KEYS]
-    keys = [F.coalesce(F.col(f"f.{k}"), F.col(f"m.{k}")).alias(k) for k in KEYS]
-    return f.join(m, cond, "full").select(
-        *keys,
-        *[F.col(f"f.{c}") for c in FEED_MEASURES],
-        *[F.col(f"m.{c}") for c in MESSAGE_MEASURES],
+    matching NULL; the measures of a missing side stay NULL.
+
+    Both sides hold one row per (event_date, user_id) and are already
+    hash-partitioned on those two columns by their aggregates, so the join
+    runs on (event_date, user_id) alone without another shuffle; a user whose
+    two sides disagree in any attribute is then split back into one row per
+    side, which is exactly what the five-key merge gives.
+    """
+    attrs = ["gender", "age", "os"]
+    f = feed_side.select(
+        "event_date", "user_id", *[F.col(a).alias(f"f_{a}") for a in attrs], *FEED_MEASURES,
+        F.lit(True).alias("f_present"),
+    )
+    m = message_side.select(
+        "event_date", "user_id", *[F.col(a).alias(f"m_{a}") for a in attrs], *MESSAGE_MEASURES,
+        F.lit(True).alias("m_present"),
+    )
+    j = f.join(m, ["event_date", "user_id"], "full")
+    no_feed = [F.lit(None).cast("bigint").alias(c) for c in FEED_MEASURES]
+    no_msgs = [F.lit(None).cast("bigint").alias(c) for c in MESSAGE_MEASURES]
+    feed_attrs = [F.col(f"f_{a}").alias(a) for a in attrs]
+    msg_attrs = [F.col(f"m_{a}").alias(a) for a in attrs]
+    feed_vals = [F.col(c) for c in FEED_MEASURES]
+    msg_vals = [F.col(c) for c in MESSAGE_MEASURES]
+    feed_row = F.struct(*feed_attrs, *feed_vals, *no_msgs)
+    msg_row = F.struct(*msg_attrs, *no_feed, *msg_vals)
+    merged = F.struct(*feed_attrs, *feed_vals, *msg_vals)
+    same = None
+    for a in attrs:
+        eq = F.col(f"f_{a}").eqNullSafe(F.col(f"m_{a}"))
+        same = eq if same is None else (same & eq)
+    both = F.col("f_present").isNotNull() & F.col("m_present").isNotNull()
+    rows = (
+        F.when(both & same, F.array(merged))
+        .when(both, F.array(feed_row, msg_row))
+        .when(F.col("f_present").isNotNull(), F.array(feed_row))
+        .otherwise(F.array(msg_row))
+    )
+    return j.select("event_date", "user_id", F.explode(rows).alias("r")).select(
+        "event_date", "user_id", *[F.col(f"r.{c}").alias(c) for c in attrs + FEED_MEASURES + MESSAGE_MEASURES]
     )
 
 
