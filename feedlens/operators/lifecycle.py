@@ -126,10 +126,25 @@ def user_flow_matrix(flow: DataFrame) -> DataFrame:
     )
 
 
+def activity_triples(feed: DataFrame) -> DataFrame:
+    """Distinct (user_id, source, date) of the feed: the only input the cohort
+    jobs need.  Derived once per plan, it lets Spark scan the raw log once and
+    reuse the de-duplicated shuffle for every branch that reads it."""
+    return feed.select("user_id", "source", day("time").alias("date")).distinct()
+
+
 def user_source_starts(feed: DataFrame) -> DataFrame:
     """(user_id, source, start_date): first active day of each user and source
     pair, a NULL source being a value of its own."""
-    return feed.groupBy("user_id", "source").agg(F.min(day("time")).alias("start_date"))
+    return _starts(activity_triples(feed))
+
+
+def _starts(triples: DataFrame) -> DataFrame:
+    return triples.groupBy("user_id", "source").agg(F.min("date").alias("start_date"))
+
+
+def _day_sources(triples: DataFrame) -> DataFrame:
+    return triples.groupBy("user_id", "date").agg(F.count("*").alias("sources"))
 
 
 def cohort_users(feed: DataFrame, cohort_date: dt.date | str) -> DataFrame:
@@ -146,9 +161,7 @@ def cohort_size_by_day(feed: DataFrame) -> DataFrame:
 
 def user_day_sources(feed: DataFrame) -> DataFrame:
     """(user_id, date, sources): distinct sources (NULL counted) a user was active under each day."""
-    return feed.groupBy("user_id", day("time").alias("date")).agg(
-        F.count_distinct(F.struct("source")).alias("sources")
-    )
+    return _day_sources(activity_triples(feed))
 
 
 def cohort_activity(feed: DataFrame, cohort_date: dt.date | str) -> DataFrame:
@@ -160,9 +173,10 @@ def cohort_activity(feed: DataFrame, cohort_date: dt.date | str) -> DataFrame:
     first reduced to one row per user and day carrying the number of
     distinct sources, so the join input is bounded per user by active days.
     """
-    cohort = cohort_users(feed, cohort_date)
+    triples = activity_triples(feed)
+    cohort = _starts(triples).where(F.col("start_date") == F.lit(as_date(cohort_date)))
     return (
-        cohort.join(user_day_sources(feed), "user_id")
+        cohort.join(_day_sources(triples), "user_id")
         .groupBy("source", "start_date", "date")
         .agg(F.sum("sources").alias("active_users"))
     )
@@ -192,9 +206,10 @@ def retention_all_cohorts(feed: DataFrame) -> DataFrame:
     user contributes (sources of the user) x (active days of the user) rows,
     never pairs of users.
     """
-    starts = user_source_starts(feed).withColumnRenamed("start_date", "cohort_date")
+    triples = activity_triples(feed)
+    starts = _starts(triples).withColumnRenamed("start_date", "cohort_date")
     counts = (
-        starts.join(user_day_sources(feed), "user_id")
+        starts.join(_day_sources(triples), "user_id")
         .groupBy("cohort_date", "source", F.datediff("date", "cohort_date").alias("days"))
         .agg(F.sum("sources").alias("n"))
     )
