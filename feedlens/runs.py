@@ -439,3 +439,9 @@ LOG_LAST_SQL = (
     "(SELECT max(d) FROM (SELECT CAST(time AS DATE) AS d FROM feed_actions"
     " UNION ALL SELECT CAST(time AS DATE) FROM message_actions))"
 )
+
+
+def boxscore_win_model(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    from feedlens.operators import boxscores
+
+    return boxscores.boxscore_win_model(tables.page_store(spark, root), cutoff)
