@@ -215,8 +215,12 @@ def boxscore_links(
 
 
 def _frontier(links: DataFrame, store: DataFrame) -> DataFrame:
-    """Links whose (kind, file_name) is not stored, smallest URL per file name."""
-    stored = store.select("kind", "file_name")
+    """Links whose (kind, file_name) is not stored, smallest URL per file name.
+
+    Stored keys are de-duplicated first (combined map-side), so a file stored
+    many times never makes one join key heavy.
+    """
+    stored = store.select("kind", "file_name").distinct()
     return (
         links.join(stored, ["kind", "file_name"], "left_anti")
         .groupBy("kind", "file_name")
