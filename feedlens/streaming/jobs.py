@@ -41,9 +41,7 @@ def read_log_stream(
 
 def _update_log_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{output}/updates/batch_id={batch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{output}/updates/batch_id={batch_id}")
 
     return write
 
@@ -59,15 +57,57 @@ def _start(updates: DataFrame, output: str, checkpoint: str, available_now: bool
     return writer.start()
 
 
-def current_values(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Latest logged value of every key: the streaming job's current result."""
+def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
+    from feedlens.plans.workspace import path_exists
+
+    if not path_exists(spark, f"{output}/snapshots"):
+        return None
+    return spark.read.parquet(f"{output}/snapshots").agg(F.max("upto")).first()[0]
+
+
+def _latest_per_key(
+    spark: SparkSession, output: str, keys: list[str], values: list[str], last: int | None = None
+) -> DataFrame:
+    """Latest value per key over the newest snapshot and the batches after it
+    (up to batch `last` when given)."""
+    log = spark.read.parquet(f"{output}/updates").select(*keys, *values, "batch_id")
+    if last is not None:
+        log = log.where(F.col("batch_id") <= last)
+    upto = _latest_snapshot(spark, output)
+    if upto is not None:
+        snap = (
+            spark.read.parquet(f"{output}/snapshots")
+            .where(F.col("upto") == upto)
+            .select(*keys, *values, F.col("upto").alias("batch_id"))
+        )
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
     latest = F.max_by(F.struct(*values), "batch_id")
-    return (
-        spark.read.parquet(f"{output}/updates")
-        .groupBy(*keys)
-        .agg(latest.alias("v"))
-        .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def current_values(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Latest logged value of every key: the streaming job's current result.
+
+    Reads the newest snapshot (if any) plus the update batches logged after
+    it, so the cost of a read does not grow with the length of the log.
+    """
+    return _latest_per_key(spark, output, keys, values)
+
+
+def snapshot_update_log(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> int | None:
+    """Write the current values as `<output>/snapshots/upto=<last batch>`.
+
+    Later reads start from it.  Nothing is deleted: earlier batches stay in
+    the log and are simply no longer read.  Can run while the stream runs;
+    returns the batch id the snapshot covers (None for an empty log).
+    """
+    last = spark.read.parquet(f"{output}/updates").agg(F.max("batch_id")).first()[0]
+    if last is None or last == _latest_snapshot(spark, output):
+        return last
+    _latest_per_key(spark, output, keys, values, last).write.mode("errorifexists").parquet(
+        f"{output}/snapshots/upto={last}"
     )
+    return last
 
 
 def daily_active_users_updates(feed: DataFrame) -> DataFrame:
