@@ -41,17 +41,11 @@ def yesterday(as_of: dt.date | str) -> dt.date:
 
 
 def _attributes() -> list:
-    """Recorded attributes of a user's rows: gender label, maximum age and os.
-
-    The os maximum is taken over the set of the user's distinct os values
-    (one or two per day): a string max() buffer would force a sort-based
-    aggregate over the raw rows, while a small set keeps the aggregate
-    hash-based.  Both orders strings the same way.
-    """
+    """Recorded attributes of a user's rows: gender label, maximum age and os."""
     return [
         gender_label(F.max("gender")).alias("gender"),
         F.max("age").alias("age"),
-        F.array_max(F.collect_set("os")).alias("os"),
+        F.max("os").alias("os"),
     ]
 
 

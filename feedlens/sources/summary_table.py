@@ -33,7 +33,9 @@ def create_summary_table(spark: SparkSession, table: str, location: str | None =
 
 
 def _by_name(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    return df.select(*[F.col(c) for c in spark.table(table).columns])
+    """Columns in the table's order, rebalanced by day so that each day is
+    written as a few well-sized files (adaptive execution splits a large day)."""
+    return df.select(*[F.col(c) for c in spark.table(table).columns]).hint("rebalance", "event_date")
 
 
 def append_summary(spark: SparkSession, df: DataFrame, table: str) -> None:

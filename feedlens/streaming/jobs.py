@@ -10,10 +10,11 @@ changed (update mode); `foreachBatch` writes them to an update log under
 its own folder, so the log is exactly-once, and the current result is the
 latest logged value per key (`current_values`).
 
-The segment summary cannot be kept as running sums (received flags and
-distinct receivers span a whole day), so each micro-batch lands its raw rows
-into date-partitioned tables and recomputes only the days it touched,
-replacing those days in the summary table.
+The segment summary is not a running sum (a user's received flag and
+distinct recipients depend on the whole day), so each micro-batch lands
+per-(day, user) partial aggregates in a date-partitioned table and
+recomputes only the days it touched from the landed partials, replacing
+those days in the summary table.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.functions import action_count, ctr, day
-from feedlens.operators.segments import segment_summary_range
-from feedlens.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
+from feedlens.functions import action_count, ctr, day, gender_label
+from feedlens.operators.segments import dimension_sets, merge_user_days
+from feedlens.schemas import FEED_ACTIONS, MEASURES, MESSAGE_ACTIONS, SEGMENT_COLUMNS
 from feedlens.sources.summary_table import create_summary_table, read_summary, replace_days
 
 
@@ -202,37 +203,114 @@ def _tagged(df: DataFrame, log: str) -> DataFrame:
     return df.select(F.lit(log).alias("log"), *cols)
 
 
-def _landed(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        schema.fields + [T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())]
+# Landed partials: one table, one row per (part, event_date, user_id[, receiver_id]).
+#   part 'feed': views, likes and attribute maxima of the user's feed rows;
+#   part 'msg':  messages_sent, all_rows and attribute maxima of the user's messages;
+#   part 'pair': one row per distinct (sender, receiver) of the day.
+PARTIALS = T.StructType(
+    [
+        T.StructField("part", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("receiver_id", T.LongType()),
+        T.StructField("views", T.LongType()),
+        T.StructField("likes", T.LongType()),
+        T.StructField("messages_sent", T.LongType()),
+        T.StructField("all_rows", T.LongType()),
+        T.StructField("g", T.IntegerType()),
+        T.StructField("a", T.IntegerType()),
+        T.StructField("o", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+_NUMS = ["views", "likes", "messages_sent", "all_rows"]
+
+
+def _partials(rows: DataFrame) -> DataFrame:
+    """Pre-aggregate one micro-batch to partials that merge exactly across
+    batches: counts add up, maxima take the maximum, pairs de-duplicate."""
+    maxima = [F.max("gender").alias("g"), F.max("age").alias("a"), F.max("os").alias("o")]
+    zero = F.lit(None).cast("bigint")
+    feed = (
+        rows.where(F.col("log") == "feed")
+        .groupBy("event_date", "user_id")
+        .agg(action_count("view").alias("views"), action_count("like").alias("likes"), *maxima)
+        .select(F.lit("feed").alias("part"), "event_date", "user_id", zero.alias("receiver_id"),
+                "views", "likes", zero.alias("messages_sent"), zero.alias("all_rows"), "g", "a", "o")
+    )
+    msgs = rows.where(F.col("log") == "messages")
+    sent = (
+        msgs.groupBy("event_date", "user_id")
+        .agg(F.count("receiver_id").alias("messages_sent"), F.count("*").alias("all_rows"), *maxima)
+        .select(F.lit("msg").alias("part"), "event_date", "user_id", zero.alias("receiver_id"),
+                zero.alias("views"), zero.alias("likes"), "messages_sent", "all_rows", "g", "a", "o")
+    )
+    pairs = (
+        msgs.where(F.col("receiver_id").isNotNull())
+        .select("event_date", "user_id", "receiver_id")
+        .distinct()
+        .select(F.lit("pair").alias("part"), "event_date", "user_id", "receiver_id",
+                *[zero.alias(c) for c in _NUMS], F.lit(None).cast("int").alias("g"),
+                F.lit(None).cast("int").alias("a"), F.lit(None).cast("string").alias("o"))
     )
+    return feed.unionByName(sent).unionByName(pairs)
 
 
-def _segment_batch_writer(spark: SparkSession, landing: str, table: str):
-    feed_cols = [f.name for f in FEED_ACTIONS.fields]
-    msg_cols = [f.name for f in MESSAGE_ACTIONS.fields]
+def _merged_user_days(parts: DataFrame) -> DataFrame:
+    """Per-user feed and message sides of the day, merged, from landed partials
+    (the same rows the batch job builds from raw logs)."""
+    attrs = [
+        gender_label(F.max("g")).alias("gender"),
+        F.max("a").alias("age"),
+        F.max("o").alias("os"),
+    ]
+    feed = (
+        parts.where(F.col("part") == "feed")
+        .groupBy("event_date", "user_id")
+        .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"), *attrs)
+    )
+    pairs = parts.where(F.col("part") == "pair").select("event_date", "user_id", "receiver_id").distinct()
+    users_sent = pairs.groupBy("event_date", "user_id").agg(F.count("*").alias("users_sent"))
+    receivers = (
+        pairs.select("event_date", F.col("receiver_id").alias("user_id")).distinct().withColumn("is_receiver", F.lit(True))
+    )
+    sent = (
+        parts.where(F.col("part") == "msg")
+        .groupBy("event_date", "user_id")
+        .agg(F.sum("messages_sent").alias("messages_sent"), F.sum("all_rows").alias("all_rows"), *attrs)
+        .join(users_sent, ["event_date", "user_id"], "left")
+        .join(receivers, ["event_date", "user_id"], "left")
+    )
+    received = F.when(F.col("is_receiver"), F.col("all_rows")).otherwise(F.lit(0)).cast("bigint")
+    msgs = sent.select(
+        "event_date", "user_id", "messages_sent", received.alias("messages_received"),
+        F.coalesce("users_sent", F.lit(0)).cast("bigint").alias("users_sent"),
+        received.alias("users_received"), "gender", "age", "os",
+    )
+    return merge_user_days(feed, msgs)
 
+
+def _segment_batch_writer(spark: SparkSession, landing: str, table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("event_date", day("time")).withColumn("batch_id", F.lit(batch_id))
-        rows = rows.persist()
+        rows = batch.withColumn("event_date", day("time"))
+        parts = _partials(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         try:
-            for log, cols in (("feed", feed_cols), ("messages", msg_cols)):
-                (
-                    rows.where(F.col("log") == log)
-                    .select(*cols, "event_date", "batch_id")
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("event_date", "batch_id")
-                    .parquet(f"{landing}/{log}")
-                )
-            touched = sorted(r[0] for r in rows.select("event_date").distinct().collect())
+            (
+                parts.select(*[f.name for f in PARTIALS.fields])
+                .hint("rebalance", "event_date")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("event_date", "batch_id")
+                .parquet(landing)
+            )
+            touched = sorted(r[0] for r in parts.select("event_date").distinct().collect())
         finally:
-            rows.unpersist()
+            parts.unpersist()
         if not touched:
             return
-        feed = spark.read.schema(_landed(FEED_ACTIONS)).parquet(f"{landing}/feed").where(F.col("event_date").isin(touched))
-        msgs = spark.read.schema(_landed(MESSAGE_ACTIONS)).parquet(f"{landing}/messages").where(F.col("event_date").isin(touched))
-        fresh = segment_summary_range(feed, msgs, touched[0], touched[-1]).where(F.col("event_date").isin(touched))
+        landed = spark.read.schema(PARTIALS).parquet(landing).where(F.col("event_date").isin(touched))
+        activity = _merged_user_days(landed).select("event_date", "gender", "age", "os", *MEASURES)
+        fresh = dimension_sets(activity).select(*SEGMENT_COLUMNS)
         replace_days(spark, fresh.checkpoint(), table, touched)
 
     return write
@@ -251,22 +329,19 @@ def stream_segment_summary(
 ) -> StreamingQuery:
     """Maintain the daily segment summary from both log streams.
 
-    The two logs are unioned into one stream (so one micro-batch sees both
-    and no two writers race on a day).  Each batch lands its rows under
-    `<landing>/<log>/event_date=<d>/batch_id=<n>` (a replay overwrites its
-    own folders) and then recomputes the days it touched from the landed
-    rows of those days only, replacing them in the summary table.
+    The two logs are unioned into one stream, so one micro-batch sees both
+    and no two writers race on a day.  Each batch pre-aggregates its rows to
+    per-(day, user) partials and lands them under
+    `<landing>/event_date=<d>/batch_id=<n>` (a replay overwrites its own
+    folders); it then merges the landed partials of the days it touched and
+    replaces those days in the summary table.  Landing partials rather than
+    raw rows keeps both the landed volume and the recomputation proportional
+    to active users per day, not to events.
     """
     from feedlens.plans.workspace import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
     create_summary_table(spark, table, location)
-    # An empty landing folder per log lets the first batch read both sides.
-    for log, schema in (("feed", FEED_ACTIONS), ("messages", MESSAGE_ACTIONS)):
-        empty = spark.createDataFrame([], schema).withColumn("event_date", F.lit(None).cast("date")).withColumn(
-            "batch_id", F.lit(None).cast("bigint")
-        )
-        empty.write.mode("ignore").partitionBy("event_date", "batch_id").parquet(f"{landing}/{log}")
     feed = _tagged(read_log_stream(spark, feed_path, FEED_ACTIONS, max_files_per_trigger), "feed")
     msgs = _tagged(read_log_stream(spark, messages_path, MESSAGE_ACTIONS, max_files_per_trigger), "messages")
     writer = (
