@@ -137,14 +137,16 @@ def schedule_links(
     last: int | None = None,
     tag: str = "div",
     css_class: str = "filter",
+    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Month schedule links on season index pages, made absolute.
 
     Only pages whose URL is a season index page (optionally of seasons
     first..last) are parsed; the URL test runs before the Python step.
+    `resolved` may pass already resolved (url, html) pages.
     """
     pattern = season_index_pattern(base)
-    pages = resolved_pages(fetched).where(F.col("url").rlike(pattern))
+    pages = (resolved if resolved is not None else resolved_pages(fetched)).where(F.col("url").rlike(pattern))
     if first is not None or last is not None:
         season = F.regexp_extract("url", pattern, 2).cast("int")
         lo = first if first is not None else -(10**9)
@@ -283,12 +285,17 @@ def schedule_crawl_step(
     base: str = BASE_URL,
     first: int = FIRST_SEASON,
     last: int = LAST_SEASON,
+    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """New 'standings' rows: month schedule pages linked from season index
-    pages of seasons first..last, not stored yet, that were fetched."""
-    links = schedule_links(fetched, base, first, last).select(F.lit(STANDINGS).alias("kind"), "file_name", "url")
+    pages of seasons first..last, not stored yet, that were fetched.
+    `resolved` may pass the fetch log already resolved to (url, html)."""
+    resolved = resolved if resolved is not None else resolved_pages(fetched)
+    links = schedule_links(fetched, base, first, last, resolved=resolved).select(
+        F.lit(STANDINGS).alias("kind"), "file_name", "url"
+    )
     candidates = _frontier(links, store.where(F.col("kind") == STANDINGS))
-    return _store_new(candidates, STANDINGS, resolved_pages(fetched))
+    return _store_new(candidates, STANDINGS, resolved)
 
 
 def boxscore_crawl_step(
@@ -297,12 +304,15 @@ def boxscore_crawl_step(
     base: str = BASE_URL,
     years: Iterable[int] = DEFAULT_YEARS,
     needles: Iterable[str] = BOXSCORE_NEEDLES,
+    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """New 'scores' rows: box scores linked from the selected stored schedule
-    pages, not stored yet, that were fetched successfully."""
+    pages, not stored yet, that were fetched successfully.  `resolved` may
+    pass the fetch log already resolved to (url, html)."""
+    resolved = resolved if resolved is not None else resolved_pages(fetched)
     links = boxscore_links(store, base, years, needles).select(F.lit(SCORES).alias("kind"), "file_name", "url")
     candidates = _frontier(links, store.where(F.col("kind") == SCORES))
-    return _store_new(candidates, SCORES, resolved_pages(fetched))
+    return _store_new(candidates, SCORES, resolved)
 
 
 # Reference SQL (DuckDB dialect) for the jobs that need no HTML parsing.

@@ -27,6 +27,7 @@ from feedlens.operators.crawl import (
     FIRST_SEASON,
     LAST_SEASON,
     boxscore_crawl_step,
+    resolved_pages,
     schedule_crawl_step,
 )
 from feedlens.plans.workspace import ensure_checkpoint_dir
@@ -60,9 +61,12 @@ def run_schedule_step(
     first: int = FIRST_SEASON,
     last: int = LAST_SEASON,
     batch: str | None = None,
+    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Store each newly found, successfully fetched schedule page; return them."""
-    rows = schedule_crawl_step(fetched, read_store(spark, store_root).select(*STORE_COLUMNS), base, first, last)
+    rows = schedule_crawl_step(
+        fetched, read_store(spark, store_root).select(*STORE_COLUMNS), base, first, last, resolved
+    )
     return append_batch(spark, rows, store_root, batch or new_batch_id("schedule"))
 
 
@@ -74,9 +78,12 @@ def run_boxscore_step(
     years: Iterable[int] = DEFAULT_YEARS,
     needles: Iterable[str] = BOXSCORE_NEEDLES,
     batch: str | None = None,
+    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Store each newly linked, successfully fetched box score; return them."""
-    rows = boxscore_crawl_step(fetched, read_store(spark, store_root).select(*STORE_COLUMNS), base, years, needles)
+    rows = boxscore_crawl_step(
+        fetched, read_store(spark, store_root).select(*STORE_COLUMNS), base, years, needles, resolved
+    )
     return append_batch(spark, rows, store_root, batch or new_batch_id("scores"))
 
 
@@ -93,18 +100,23 @@ def crawl_until_done(
 ) -> DataFrame:
     """Alternate the schedule and box-score steps until a round stores nothing.
 
-    The fetch log is checkpointed once, since every round reads it.  Each
-    round's rows are committed to the store before the next round reads it,
-    so a restarted crawl resumes from what is stored.  Returns every row
-    this crawl added.
+    The fetch log is resolved to one usable page per URL once and that
+    (much smaller) table is checkpointed, since every round reads it; the
+    raw log with all its attempts is not copied.  Each round's rows are
+    committed to the store before the next round reads it, so a restarted
+    crawl resumes from what is stored.  Returns every row this crawl added.
     """
     ensure_checkpoint_dir(spark)
-    fetched = fetched.checkpoint()
+    resolved = resolved_pages(fetched).checkpoint()
     years = list(years)
     run = uuid.uuid4().hex[:12]
     for n in range(max_rounds):
-        added = run_schedule_step(spark, fetched, store_root, base, first, last, f"crawl-{run}-{n:04d}-a").count()
-        added += run_boxscore_step(spark, fetched, store_root, base, years, needles, f"crawl-{run}-{n:04d}-b").count()
+        added = run_schedule_step(
+            spark, fetched, store_root, base, first, last, f"crawl-{run}-{n:04d}-a", resolved
+        ).count()
+        added += run_boxscore_step(
+            spark, fetched, store_root, base, years, needles, f"crawl-{run}-{n:04d}-b", resolved
+        ).count()
         if added == 0:
             break
     else:

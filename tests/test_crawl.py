@@ -100,11 +100,10 @@ def brute_anchors(html):
             for i, (href, anc) in enumerate(t.anchors)]
 
 
-@pytest.fixture(scope="module")
-def pages(spark, sf001):
+def usable_pages(spark, root):
     """The usable page of each URL, worked out row by row in Python."""
     best = {}
-    for r in tables.fetched_pages(spark, sf001).collect():
+    for r in tables.fetched_pages(spark, root).collect():
         if r.status == 200 and r.html:
             key = (r.fetched_at, r.fetch_id)
             if r.url not in best or key > best[r.url][0]:
@@ -112,19 +111,31 @@ def pages(spark, sf001):
     return {u: h for u, (_, h) in best.items()}
 
 
-def test_extract_links_matches_brute_force(spark, sf001, pages):
-    got = sorted((r.page_url, r.pos, r.href) for r in crawl.extract_links(tables.fetched_pages(spark, sf001)).collect())
+@pytest.fixture(scope="module")
+def pages(spark, sf001):
+    return usable_pages(spark, sf001)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_extract_links_matches_brute_force(spark, root):
+    pages = usable_pages(spark, root)
+    got = sorted((r.page_url, r.pos, r.href) for r in crawl.extract_links(tables.fetched_pages(spark, root)).collect())
     want = sorted((u, pos, href) for u, h in pages.items() for pos, href, _ in brute_anchors(h))
     assert got == want
-    scoped = sorted(tuple(r) for r in crawl.extract_scoped_links(tables.fetched_pages(spark, sf001)).collect())
+    scoped = sorted(tuple(r) for r in crawl.extract_scoped_links(tables.fetched_pages(spark, root)).collect())
     want_scoped = sorted((u, pos, href) for u, h in pages.items() for pos, href, s in brute_anchors(h) if s)
     assert scoped == want_scoped
 
 
-def test_frontier_matches_brute_force(spark, sf001, pages):
+def test_frontier_matches_brute_force(spark, root):
     import re
 
-    log, saved = tables.fetched_pages(spark, sf001), tables.page_store(spark, sf001)
+    pages = usable_pages(spark, root)
+    log, saved = tables.fetched_pages(spark, root), tables.page_store(spark, root)
     stored = {(r.kind, r.file_name) for r in saved.collect()}
     index = re.compile("^" + re.escape(BASE + "/leagues/") + ".+_[0-9]{4}_games\\.html$")
     links = []
