@@ -6,7 +6,8 @@ daily job), grouping by (event_date, user_id), so the same plan serves the
 daily load, a backfill of many days in one pass, and the streaming
 recomputation of the days that late rows touched.
 
-Semantics kept from the original ETL on purpose:
+Semantics kept from the legacy ETL on purpose, so that summaries stay
+comparable with the rows it already stored:
 
 * the message side's "received" measures are sender-side: a sender who also
   appears as a recipient that day gets messages_received = users_received =
@@ -60,7 +61,7 @@ def feed_user_days(feed: DataFrame, first, last) -> DataFrame:
 
 
 def message_user_days(messages: DataFrame, first, last) -> DataFrame:
-    """Per (event_date, sender) in [first, last]: the original ETL's message measures.
+    """Per (event_date, sender) in [first, last]: the legacy ETL's message measures.
 
     The "is this sender also a recipient today" test is a left join to the
     distinct (day, receiver_id) keys, which Spark shuffles on the user id
@@ -100,7 +101,7 @@ def user_feed_activity(feed: DataFrame, as_of) -> DataFrame:
 
 
 def user_message_activity(messages: DataFrame, as_of) -> DataFrame:
-    """Yesterday's message measures per sender, as the original ETL computes them."""
+    """Yesterday's message measures per sender, as the legacy ETL computes them."""
     d = yesterday(as_of)
     return message_user_days(messages, d, d)
 

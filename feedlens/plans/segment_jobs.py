@@ -2,7 +2,7 @@
 
 * `daily_segment_load`: the daily ETL; replaces the summarised day, clearing
   it when the day has no activity, so reruns and retries are harmless.
-* `segment_summary_append`: the original load, which only appends; a retried
+* `segment_summary_append`: the legacy load, which only appends; a retried
   run stores the day twice.
 * `segment_history_upsert`: merges one fresh day into an existing history
   table, keeping every other day exactly as stored.
