@@ -80,10 +80,17 @@ class AnchorScanner(HTMLParser):
 
 
 def scan_anchors(html: str | None, scope_tag: str | None = None, scope_class: str | None = None):
-    """List of (pos, href, in_scope) for the anchors of one page, pos from 1."""
+    """List of (pos, href, in_scope) for the anchors of one page, pos from 1.
+
+    A page whose markup stops the parser part-way keeps the anchors found
+    before that point, so one malformed page never fails a whole job.
+    """
     if not html:
         return []
     scanner = AnchorScanner(scope_tag, scope_class)
-    scanner.feed(html)
-    scanner.close()
+    try:
+        scanner.feed(html)
+        scanner.close()
+    except (AssertionError, ValueError):
+        pass
     return [(i + 1, href, scoped) for i, (href, scoped) in enumerate(scanner.anchors)]

@@ -200,3 +200,10 @@ def test_seed_urls_cover_every_league_and_season(spark):
     ])
     got = sorted(tuple(r) for r in crawl.season_seed_urls(log, 2001, 2002).collect())
     assert got == [("x1", 2001, BASE + "/leagues/x1_2001_games.html"), ("x1", 2002, BASE + "/leagues/x1_2002_games.html")]
+
+
+def test_scanner_survives_odd_markup():
+    # Made-up broken markup for the test.
+    html = "<a href='/x'>x</a><![if !IE]><a href='/y'>y<!-- unclosed <div class=filter><a href=/z>"
+    got = [href for _, href, _ in scan_anchors(html, "div", "filter")]
+    assert got[:2] == ["/x", "/y"]
