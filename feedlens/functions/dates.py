@@ -44,3 +44,24 @@ def up_to_day(ts: str | Column, last: dt.date | str) -> Column:
     """True when the timestamp's calendar day is on or before `last`."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return c < _midnight(as_date(last) + dt.timedelta(days=1))
+
+
+def restrict_days(df, first: dt.date | str, last: dt.date | str, ts: str = "time"):
+    """Rows whose timestamp falls on a day in [first, last].
+
+    When the frame also carries a day partition column (`event_date`, as the
+    loaded logs do), the same bounds are put on it, so Spark prunes whole
+    day folders instead of scanning them.
+    """
+    out = df.where(on_days(ts, first, last))
+    if "event_date" in df.columns:
+        out = out.where(F.col("event_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
+    return out
+
+
+def restrict_up_to(df, last: dt.date | str, ts: str = "time"):
+    """Rows whose timestamp's day is on or before `last` (partition-pruned when possible)."""
+    out = df.where(up_to_day(ts, last))
+    if "event_date" in df.columns:
+        out = out.where(F.col("event_date") <= F.lit(as_date(last)))
+    return out

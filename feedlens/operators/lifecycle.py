@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import day, week_start
-from feedlens.functions.dates import as_date, monday_of, up_to_day
+from feedlens.functions.dates import as_date, monday_of, restrict_up_to
 
 STATUSES = ["gone", "new", "old"]
 
@@ -23,7 +23,7 @@ STATUSES = ["gone", "new", "old"]
 def user_weeks(feed: DataFrame, as_of: dt.date | str) -> DataFrame:
     """(user_id, weeks): the Mondays of the weeks each user was active, up to as_of."""
     return (
-        feed.where(up_to_day("time", as_of))
+        restrict_up_to(feed, as_of)
         .groupBy("user_id")
         .agg(F.collect_set(week_start(day("time"))).alias("weeks"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import action_count, ctr, day, percent_text
-from feedlens.functions.dates import as_date, on_days
+from feedlens.functions.dates import as_date, restrict_days
 
 METRICS = ["dau", "views", "likes", "ctr"]
 
@@ -24,7 +24,7 @@ def kpi_window(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
     end = as_date(as_of) - dt.timedelta(days=1)
     start = as_date(as_of) - dt.timedelta(days=days)
     return (
-        feed.where(on_days("time", start, end))
+        restrict_days(feed, start, end)
         .groupBy(day("time").alias("date"))
         .agg(
             F.count_distinct("user_id").alias("dau"),

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import action_count, day, gender_label, week_start
-from feedlens.functions.dates import as_date, on_days
+from feedlens.functions.dates import as_date, restrict_days
 from feedlens.schemas import MEASURES, SEGMENT_COLUMNS
 
 KEYS = ["event_date", "user_id", "gender", "age", "os"]
@@ -53,7 +53,7 @@ def _attributes() -> list:
 def feed_user_days(feed: DataFrame, first, last) -> DataFrame:
     """Per (event_date, user_id) in [first, last]: views, likes and attributes."""
     return (
-        feed.where(on_days("time", first, last))
+        restrict_days(feed, first, last)
         .groupBy(day("time").alias("event_date"), "user_id")
         .agg(action_count("view").alias("views"), action_count("like").alias("likes"), *_attributes())
         .select("event_date", "user_id", "views", "likes", "gender", "age", "os")
@@ -67,7 +67,7 @@ def message_user_days(messages: DataFrame, first, last) -> DataFrame:
     distinct (day, receiver_id) keys, which Spark shuffles on the user id
     rather than broadcasting a set that grows with the data.
     """
-    rows = messages.where(on_days("time", first, last)).withColumn("event_date", day("time"))
+    rows = restrict_days(messages, first, last).withColumn("event_date", day("time"))
     senders = rows.groupBy("event_date", "user_id").agg(
         F.count("receiver_id").alias("messages_sent"),
         F.count_distinct("receiver_id").alias("users_sent"),
@@ -109,7 +109,8 @@ def user_message_activity(messages: DataFrame, as_of) -> DataFrame:
 def inbound_user_days(messages: DataFrame, first, last) -> DataFrame:
     """Per (event_date, recipient): messages received and distinct senders."""
     return (
-        messages.where(on_days("time", first, last) & F.col("receiver_id").isNotNull())
+        restrict_days(messages, first, last)
+        .where(F.col("receiver_id").isNotNull())
         .groupBy(day("time").alias("event_date"), F.col("receiver_id").alias("user_id"))
         .agg(
             F.count("*").alias("messages_received"),
@@ -260,8 +261,8 @@ def segment_summary_true_inbound(feed: DataFrame, messages: DataFrame, as_of) ->
     measures are as in segment_summary.
     """
     d = yesterday(as_of)
-    fm = feed.where(on_days("time", d, d)).select("user_id", "gender", "age", "os")
-    mm = messages.where(on_days("time", d, d)).select("user_id", "gender", "age", "os")
+    fm = restrict_days(feed, d, d).select("user_id", "gender", "age", "os")
+    mm = restrict_days(messages, d, d).select("user_id", "gender", "age", "os")
     attrs = fm.unionByName(mm).groupBy("user_id").agg(*_attributes())
     activity = (
         user_daily_activity_range(feed, messages, d, d)
@@ -271,7 +272,8 @@ def segment_summary_true_inbound(feed: DataFrame, messages: DataFrame, as_of) ->
     )
     base = dimension_sets(activity.select("event_date", "gender", "age", "os", *MEASURES))
     inbound_rows = (
-        messages.where(on_days("time", d, d) & F.col("receiver_id").isNotNull())
+        restrict_days(messages, d, d)
+        .where(F.col("receiver_id").isNotNull())
         .select(F.col("receiver_id").alias("user_id"), F.col("user_id").alias("sender_id"))
         .join(attrs, "user_id")
     )

@@ -42,3 +42,25 @@ def page_store(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_summary_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "segment_summary_history")
+
+
+def loaded_log(spark: SparkSession, target: str, log: str) -> DataFrame:
+    """Usable rows of a log written by the event log load (`log` is 'feed' or
+    'messages'), with their `event_date` partition column.
+
+    Jobs given these frames filter days on `event_date` as well as on
+    `time`, so Spark reads only the day folders a job needs.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    base = TABLE_SCHEMAS["feed_actions" if log == "feed" else "message_actions"]
+    schema = T.StructType(
+        base.fields + [T.StructField("status", T.StringType()), T.StructField("event_date", T.DateType())]
+    )
+    return (
+        spark.read.schema(schema)
+        .parquet(os.path.join(target, log))
+        .where(F.col("status") == "usable")
+        .drop("status")
+    )

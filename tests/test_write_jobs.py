@@ -135,3 +135,17 @@ def test_event_log_load_counts_and_rerun(spark, data_root, scratch):
     assert sorted(map(tuple, usable.collect()), key=str) == sorted(
         map(tuple, fa.where(F.col("action").isin("view", "like")).collect()), key=str
     )
+
+
+def test_jobs_prune_day_folders_of_loaded_logs(spark, sf001, scratch):
+    fa, ma = logs(spark, sf001)
+    target = f"{scratch}/logs"
+    event_log_load.event_log_load(spark, fa, ma, target)
+    lf, lm = tables.loaded_log(spark, target, "feed"), tables.loaded_log(spark, target, "messages")
+    fresh = segments.segment_summary(lf, lm, AS_OF)
+    assert rows(fresh) == rows(segments.segment_summary(fa, ma, AS_OF))
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    import re
+
+    filters = re.findall(r"PartitionFilters: \[[^\]]*\]", plan)
+    assert filters and all("= usable" in f and re.search(r"event_date#\d+ >= 2024-04-", f) for f in filters)
