@@ -144,8 +144,17 @@ def test_jobs_prune_day_folders_of_loaded_logs(spark, sf001, scratch):
     lf, lm = tables.loaded_log(spark, target, "feed"), tables.loaded_log(spark, target, "messages")
     fresh = segments.segment_summary(lf, lm, AS_OF)
     assert rows(fresh) == rows(segments.segment_summary(fa, ma, AS_OF))
-    plan = fresh._jdf.queryExecution().executedPlan().toString()
     import re
 
+    key = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100000")
+    try:
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
     filters = re.findall(r"PartitionFilters: \[[^\]]*\]", plan)
-    assert filters and all("= usable" in f and re.search(r"event_date#\d+ >= 2024-04-", f) for f in filters)
+    assert filters
+    for f in filters:
+        assert "= usable" in f
+        assert re.search(r"event_date#\d+ >= 2024-04-16", f) and re.search(r"event_date#\d+ <= 2024-04-16", f)
