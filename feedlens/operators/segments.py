@@ -522,3 +522,53 @@ FROM keys k
 WHERE status IS NOT NULL
 """
 )
+
+_BASE_SLICE_SQL = """
+SELECT '{dim}' AS dimension, CAST({dim} AS VARCHAR) AS dimension_value,
+       CAST(coalesce(sum(likes), 0) AS BIGINT) AS likes,
+       CAST(coalesce(sum(views), 0) AS BIGINT) AS views,
+       CAST(coalesce(sum(messages_sent), 0) AS BIGINT) AS messages_sent,
+       CAST(coalesce(sum(users_sent), 0) AS BIGINT) AS users_sent
+FROM a WHERE {dim} IS NOT NULL GROUP BY {dim}"""
+
+_INBOUND_SLICE_SQL = """
+SELECT '{dim}' AS dimension, CAST({dim} AS VARCHAR) AS dimension_value,
+       count(*) AS in_messages, count(DISTINCT sender_id) AS in_senders
+FROM inbound WHERE {dim} IS NOT NULL GROUP BY {dim}"""
+
+SEGMENT_SUMMARY_TRUE_INBOUND_SQL = (
+    "WITH"
+    + _ACTIVITY_CTES_SQL
+    + """,
+base AS ("""
+    + "\n  UNION ALL".join(_BASE_SLICE_SQL.replace("{dim}", d) for d in DIMENSIONS)
+    + """),
+own AS (
+  SELECT user_id, gender, age, os FROM feed_actions
+  WHERE CAST(time AS DATE) BETWEEN {first} AND {last}
+  UNION ALL
+  SELECT user_id, gender, age, os FROM message_actions
+  WHERE CAST(time AS DATE) BETWEEN {first} AND {last}),
+attrs AS (
+  SELECT user_id, CASE WHEN max(gender) = 1 THEN 'male' ELSE 'female' END AS gender,
+         max(age) AS age, max(os) AS os
+  FROM own GROUP BY user_id),
+inbound AS (
+  SELECT m.user_id AS sender_id, t.gender, t.age, t.os
+  FROM message_actions m JOIN attrs t ON t.user_id = m.receiver_id
+  WHERE CAST(m.time AS DATE) BETWEEN {first} AND {last}),
+islices AS ("""
+    + "\n  UNION ALL".join(_INBOUND_SLICE_SQL.replace("{dim}", d) for d in DIMENSIONS)
+    + """)
+SELECT {first} AS event_date,
+       coalesce(b.dimension, i.dimension) AS dimension,
+       coalesce(b.dimension_value, i.dimension_value) AS dimension_value,
+       coalesce(b.likes, 0) AS likes, coalesce(b.views, 0) AS views,
+       coalesce(i.in_messages, 0) AS messages_received,
+       coalesce(b.messages_sent, 0) AS messages_sent,
+       coalesce(i.in_senders, 0) AS users_received,
+       coalesce(b.users_sent, 0) AS users_sent
+FROM base b FULL JOIN islices i
+  ON b.dimension = i.dimension AND b.dimension_value = i.dimension_value
+"""
+)

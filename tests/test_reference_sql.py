@@ -57,6 +57,7 @@ CASES = [
     ("slice_by_os", runs.slice_by_os, segments.SLICE_BY_OS_SQL.format(**DAY), False),
     ("slice_by_gender", runs.slice_by_gender, segments.SLICE_BY_GENDER_SQL.format(**DAY), False),
     ("slice_by_age", runs.slice_by_age, segments.SLICE_BY_AGE_SQL.format(**DAY), False),
+    ("segment_summary_true_inbound", runs.segment_summary_true_inbound, segments.SEGMENT_SUMMARY_TRUE_INBOUND_SQL.format(**DAY), False),
     ("segment_history_dedupe", runs.segment_history_dedupe, segments.SEGMENT_HISTORY_DEDUPE_SQL, False),
     ("segment_summary_week", runs.segment_summary_week, segments.SEGMENT_SUMMARY_WEEK_SQL, False),
     ("segment_summary_audit", runs.segment_summary_audit, segments.SEGMENT_SUMMARY_AUDIT_SQL.format(**AUDIT), False),
