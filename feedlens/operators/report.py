@@ -119,3 +119,23 @@ UNION ALL SELECT 'likes', date, CAST(likes AS DOUBLE) FROM k
 UNION ALL SELECT 'ctr', date, ctr FROM k
 """
 )
+
+KPI_REPORT_SQL = (
+    "WITH k AS (" + KPI_WINDOW_SQL + """),
+latest AS (SELECT * FROM k ORDER BY date DESC LIMIT 1),
+points AS (
+  SELECT 'dau' AS metric, date, CAST(dau AS DOUBLE) AS value FROM k
+  UNION ALL SELECT 'views', date, CAST(views AS DOUBLE) FROM k
+  UNION ALL SELECT 'likes', date, CAST(likes AS DOUBLE) FROM k
+  UNION ALL SELECT 'ctr', date, ctr FROM k),
+series AS (
+  SELECT list(struct_pack(metric := metric, date := date, value := value) ORDER BY metric, date) AS series
+  FROM points)
+SELECT l.date AS report_date,
+       'Report for ' || strftime(l.date, '%Y-%m-%d') || chr(10) || 'DAU: ' || l.dau
+       || chr(10) || 'Views: ' || l.views || chr(10) || 'Likes: ' || l.likes || chr(10) || 'CTR: '
+       || coalesce(printf('%.4f', round_even(l.ctr * 100.0, 4)) || '%', 'n/a') AS text,
+       s.series
+FROM latest l, series s
+"""
+)

@@ -49,6 +49,7 @@ CASES = [
     ("kpi_latest", runs.kpi_latest, report.KPI_LATEST_SQL.format(**KPI), False),
     ("kpi_digest", runs.kpi_digest, report.KPI_DIGEST_SQL.format(**KPI), False),
     ("kpi_series", runs.kpi_series, report.KPI_SERIES_SQL.format(**KPI), False),
+    ("daily_kpi_report", runs.daily_kpi_report, report.KPI_REPORT_SQL.format(**KPI), False),
     ("segment_summary", runs.segment_summary, segments.SEGMENT_SUMMARY_SQL.format(**DAY), False),
     ("user_feed_activity", runs.user_feed_activity, segments.USER_FEED_ACTIVITY_SQL.format(**DAY), False),
     ("user_message_activity", runs.user_message_activity, segments.USER_MESSAGE_ACTIVITY_SQL.format(**DAY), False),
