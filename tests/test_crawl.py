@@ -207,3 +207,57 @@ def test_scanner_survives_odd_markup():
     html = "<a href='/x'>x</a><![if !IE]><a href='/y'>y<!-- unclosed <div class=filter><a href=/z>"
     got = [href for _, href, _ in scan_anchors(html, "div", "filter")]
     assert got[:2] == ["/x", "/y"]
+
+
+def _markup(draw_tree, depth=0):
+    """Render a random element tree as HTML text (made up for the test)."""
+    out = []
+    for kind, payload, children in draw_tree:
+        if kind == "a":
+            out.append(f"<A HREF='{payload}'>x</A>" if payload.endswith("1") else f'<a href="{payload}">x</a>')
+        elif kind == "anon":
+            out.append("<a name='n'>y</a>")
+        elif kind == "comment":
+            out.append(f"<!-- <a href='{payload}'>hidden</a> -->")
+        elif kind == "stray":
+            out.append("</span>")
+        else:
+            tag, cls = payload
+            attr = f' class="{cls}"' if cls is not None else ""
+            out.append(f"<{tag}{attr}>{_markup(children, depth + 1)}</{tag}>")
+    return "".join(out)
+
+
+def _trees(max_depth=3):
+    from hypothesis import strategies as st
+
+    leaf = st.one_of(
+        st.tuples(st.just("a"), st.sampled_from(["/p0", "/p1", "/q0", "/r1"]), st.just([])),
+        st.tuples(st.just("anon"), st.just(""), st.just([])),
+        st.tuples(st.just("comment"), st.just("/c"), st.just([])),
+        st.tuples(st.just("stray"), st.just(""), st.just([])),
+    )
+
+    def extend(children):
+        return st.tuples(
+            st.just("el"),
+            st.tuples(
+                st.sampled_from(["div", "DIV", "span", "p"]),
+                st.sampled_from([None, "filter", "wide filter", "filters", "x\tfilter", "Filter"]),
+            ),
+            st.lists(children, max_size=3),
+        )
+
+    return st.lists(st.recursive(leaf, extend, max_leaves=12), max_size=4)
+
+
+def test_scoped_scan_matches_tree_walk():
+    from hypothesis import given, settings
+
+    @settings(max_examples=200, deadline=None)
+    @given(_trees())
+    def check(tree):
+        html = _markup(tree)
+        assert scan_anchors(html, "div", "filter") == brute_anchors(html)
+
+    check()
