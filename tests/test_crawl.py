@@ -15,6 +15,8 @@ from tests.helpers import fetched, store
 
 BASE = "https://hoops-archive.example"
 
+# A made-up index page for the test: a scoped container, a decoy class, repeated
+# and relative links, an anchor without href and a commented-out link.
 PAGE = """<div class="wide filter">
   <div><a href="/leagues/2008-october.html">Oct</a></div>
   <div><A HREF='/leagues/2008-november.html'>Nov</A></div>

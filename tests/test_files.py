@@ -12,6 +12,7 @@ def write(root, kind, name, text):
 
 
 def test_scan_and_listing(spark, scratch):
+    # Made-up files for the test, with awkward names, an empty and two hidden files.
     root = f"{scratch}/pages"
     write(root, "standings", "a b+c?d=1&e.html", "<p>line one</p>\nline two\n")
     write(root, "standings", "p%41q.html", "x")

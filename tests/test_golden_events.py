@@ -10,6 +10,7 @@ from tests.helpers import feed, messages
 
 D = dt.date
 
+# Made-up event rows for the test.
 FEED = """
 user_id,post_id,action,time,gender,age,os,source
 1,10,view,2024-01-01 10:00:00,1,20,iOS,ads
