@@ -28,12 +28,16 @@ from feedlens.functions.html_links import scan_anchors
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(html_links)
 
+# Site the archive pages come from; links on its pages are relative to it.
 BASE_URL = "https://hoops-archive.example"
+# Seasons the crawl covers, first and last inclusive.
 FIRST_SEASON = 1994
 LAST_SEASON = 2023
 # Seasons whose stored schedule pages are mined for box scores.
 DEFAULT_YEARS = (1994, 1995, 2008, 2009, 2014, 2017)
+# Substrings every box-score link contains.
 BOXSCORE_NEEDLES = ("boxscore", ".html")
+# Page store folders: month schedule pages and box scores.
 STANDINGS = "standings"
 SCORES = "scores"
 
