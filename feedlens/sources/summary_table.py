@@ -33,9 +33,10 @@ def create_summary_table(spark: SparkSession, table: str, location: str | None =
 
 
 def _by_name(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Columns in the table's order, rebalanced by day so that each day is
-    written as a few well-sized files (adaptive execution splits a large day)."""
-    return df.select(*[F.col(c) for c in spark.table(table).columns]).hint("rebalance", "event_date")
+    """Columns in the table's order.  A day's summary is small (one row per
+    segment) and comes out of an aggregate whose partitions adaptive
+    execution coalesces, so it is written as few files without a rebalance."""
+    return df.select(*[F.col(c) for c in spark.table(table).columns])
 
 
 def append_summary(spark: SparkSession, df: DataFrame, table: str) -> None:
