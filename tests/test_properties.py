@@ -122,3 +122,38 @@ def test_segment_totals(spark, feed_rows, msg_rows):
         1 for u, rc, h, *_ in msg_rows
         if u == r.user_id and rc is None and (START + dt.timedelta(hours=h)).date() == r.event_date
     )) for r in sent)
+
+
+full_feed_row = st.tuples(
+    st.integers(1, 6),
+    st.one_of(st.none(), st.integers(1, 4)),
+    st.sampled_from([None, "view", "like"]),
+    st.integers(0, 5 * 24 - 1),
+    st.sampled_from([0, 1]),
+    st.sampled_from([13, 20, 35]),
+    st.sampled_from(["iOS", "Android"]),
+    st.sampled_from([None, "ads"]),
+)
+full_message_row = st.tuples(
+    st.integers(1, 6),
+    st.one_of(st.none(), st.integers(1, 7)),
+    st.integers(0, 5 * 24 - 1),
+    st.sampled_from([0, 1]),
+    st.sampled_from([20, 21]),
+    st.sampled_from(["iOS", "Android"]),
+)
+
+
+@SETTINGS
+@given(feed_rows=st.lists(full_feed_row, min_size=1, max_size=40), msg_rows=st.lists(full_message_row, max_size=30))
+def test_dimensions_have_equal_totals_without_null_attributes(spark, feed_rows, msg_rows):
+    fa, ma = feed_df(spark, feed_rows), msg_df(spark, msg_rows)
+    summary = segments.segment_summary_range(fa, ma, START.date(), START.date() + dt.timedelta(days=4)).collect()
+    totals = defaultdict(lambda: defaultdict(lambda: [0] * 6))
+    for r in summary:
+        t = totals[r.event_date][r.dimension]
+        for i, m in enumerate(["likes", "views", "messages_received", "messages_sent", "users_received", "users_sent"]):
+            t[i] += r[m]
+    for day_totals in totals.values():
+        assert set(day_totals) == {"os", "gender", "age"}
+        assert day_totals["os"] == day_totals["gender"] == day_totals["age"]
