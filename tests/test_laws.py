@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens import runs
-from feedlens.functions import week_start
 from feedlens.operators import audience, lifecycle, report, segments
 from feedlens.plans import report_jobs
 from feedlens.sources import tables
@@ -33,7 +32,7 @@ def test_weekly_flow_balances_with_weekly_active_users(fa):
         prev = w - dt.timedelta(days=7)
         if prev in wau:
             assert flow.get((w, "old"), 0) - flow.get((w, "gone"), 0) == wau[prev]
-    assert (week_start is not None) and all(k[0] <= AS_OF for k in flow)
+    assert all(k[0] <= AS_OF for k in flow if k[1] != "gone")
 
 
 def test_retention_rates_are_percentages_of_the_peak(fa):

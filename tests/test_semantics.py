@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from feedlens.functions import age_group
 from feedlens.operators import audience, lifecycle, report, segments
 from tests.helpers import feed, messages
@@ -206,4 +204,3 @@ def test_approx_counts_stay_within_five_percent(spark, sf001):
     assert exact_flow.keys() == approx_flow.keys()
     for k, v in exact_flow.items():
         assert abs(approx_flow[k] - v) <= 0.05 * abs(v) and (approx_flow[k] > 0) == (v > 0)
-    assert F is not None
