@@ -49,3 +49,16 @@ def test_segment_slices_share_one_aggregate(spark, sf001):
     fa, ma = tables.feed_actions(spark, sf001), tables.message_actions(spark, sf001)
     p = plan(segments.segment_summary(fa, ma, dt.date(2024, 4, 17)))
     assert p.count("Expand") >= 1
+
+
+def test_no_cross_or_nested_loop_joins(spark, sf001):
+    from feedlens import runs
+
+    jobs = [
+        runs.retention_all_cohorts, runs.cohort_activity, runs.segment_summary, runs.segment_summary_audit,
+        runs.segment_summary_true_inbound, runs.crawl_frontier, runs.crawl_retry_list, runs.season_seed_urls,
+        runs.user_lifetime_summary, runs.user_daily_activity,
+    ]
+    for job in jobs:
+        p = plan(job(spark, sf001))
+        assert "CartesianProduct" not in p and "NestedLoopJoin" not in p, job.__name__
