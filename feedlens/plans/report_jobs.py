@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def dashboard_refresh(
     as_of,
     cohort_date,
     k: int = 5,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Recompute every dashboard dataset and write each under `target/<name>`.
 
@@ -62,10 +64,18 @@ def dashboard_refresh(
         "user_flow": lifecycle.weekly_user_flow(as_feed, as_of),
         "retention": lifecycle.source_retention(as_feed, cohort_date),
     }
+    def write(item) -> str:
+        name, df = item
+        df.write.mode("errorifexists").parquet(f"{target}/{name}")
+        return name
+
+    # The datasets are independent jobs; submitting them from a few threads
+    # lets Spark's scheduler run the small ones side by side.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        written = list(pool.map(write, datasets.items()))
     counts = None
-    for name, df in datasets.items():
-        path = f"{target}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        c = spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("dataset"), "rows")
+    for name in written:
+        c = spark.read.parquet(f"{target}/{name}").agg(F.count("*").alias("rows"))
+        c = c.select(F.lit(name).alias("dataset"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
