@@ -10,6 +10,8 @@ instead of appending to it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,14 @@ def event_log_load(spark: SparkSession, feed: DataFrame, messages: DataFrame, ta
     """Write both logs split into usable and quarantined rows; return the
     per-log, per-day counts of what was written."""
     feed_path, msg_path = f"{target}/feed", f"{target}/messages"
-    write_log(feed, usable_feed_row(), feed_path)
-    write_log(messages, usable_message_row(), msg_path)
+    # The two logs are independent jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [
+            pool.submit(write_log, feed, usable_feed_row(), feed_path),
+            pool.submit(write_log, messages, usable_message_row(), msg_path),
+        ]
+        for f in done:
+            f.result()
     return load_counts(spark, "feed", feed_path).unionByName(load_counts(spark, "messages", msg_path))
 
 
