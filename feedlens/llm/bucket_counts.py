@@ -45,10 +45,17 @@ def count_buckets(docs: DataFrame, buckets: Callable[[bytes], np.ndarray], bits:
     `buckets` gives the bucket of every n-gram of a text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << bits, np.int64)
+        waiting, held = [], 0
         for batch in batches:
             for text in batch.column("text"):
                 if text.is_valid:
-                    total += np.bincount(buckets(text.as_py()), minlength=len(total))
+                    waiting.append(buckets(text.as_py()))
+                    held += len(waiting[-1])
+                if held > len(total):
+                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
+                    waiting, held = [], 0
+        if waiting:
+            total += np.bincount(np.concatenate(waiting), minlength=len(total))
         yield split_counts(total)
 
     return sum_counts(docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "part int, counts binary"))
