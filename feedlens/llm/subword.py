@@ -22,16 +22,18 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from feedlens.llm.common import add_columns
 
 VARIANTS = 4
-CACHE_WORDS = 250_000
+CACHE_WORDS = 500_000
 SPACE_MARK = "▁"
 #: No piece joins a line break to anything, or a space to what stands before it.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
@@ -48,6 +50,7 @@ class Vocabulary:
     content: list[bytes]
     merges: dict[int, int]  # left id << 20 | right id: rank
     results: list[int]  # by rank
+    neighbours: set[str]  # two characters that some piece has side by side
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -75,7 +78,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         for k in range(1, len(text))
         if (a := text[:k]) in ids and (b := text[k:]) in ids
     }
-    return Vocabulary(ids, byte_ids, content, merges, results)
+    neighbours = {text[k : k + 2] for text in ids for k in range(len(text) - 1)}
+    return Vocabulary(ids, byte_ids, content, merges, results, neighbours)
 
 
 class MergedUnits(dict):
@@ -88,7 +92,15 @@ class MergedUnits(dict):
     def __missing__(self, unit: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        self[unit] = tokens = np.array(self.merge(unit), np.int32).tobytes()
+        # No merge crosses two characters that no piece has side by side, so a
+        # word and the marks around it are looked up apart.
+        pairs = map(add, unit, unit[1:])
+        cuts = [i for i, pair in enumerate(pairs, 1) if pair not in self.vocabulary.neighbours]
+        if cuts:
+            tokens = b"".join([self[unit[a:b]] for a, b in zip([0, *cuts], [*cuts, len(unit)])])
+        else:
+            tokens = np.array(self.merge(unit), np.int32).tobytes()
+        self[unit] = tokens
         return tokens
 
     def merge(self, unit: str) -> list[int]:
@@ -147,6 +159,18 @@ class SubwordEncoder:
         return np.frombuffer(b"".join(tokens), np.int32)
 
 
+_encoders: dict[tuple, SubwordEncoder] = {}
+
+
+def shared_encoder(model_key: int, vocabulary: Broadcast, dropout: float, seed: int) -> SubwordEncoder:
+    """The encoder of this Python process, with the words it knows from earlier tasks."""
+    key = (model_key, dropout, seed)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = SubwordEncoder(vocabulary.value, dropout, seed)
+    return _encoders[key]
+
+
 def decode(vocabulary: Vocabulary, ids: list[int]) -> str:
     """The text of a token sequence, without the space that encoding puts first."""
     return b"".join(map(vocabulary.content.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -156,17 +180,20 @@ def encode_documents(
     docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Per row of `docs`: doc_id, n_tokens, tokens, and whether they decode to the text."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
+    pieces = load_vocabulary(model_file)
+    model_key = zlib.crc32(b"\n".join(pieces.content))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(pieces)
     id_field = docs.schema["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(vocabulary.value, dropout, seed)
+        encoder = shared_encoder(model_key, vocabulary, dropout, seed)
+        content = encoder.variants[0].vocabulary
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 found = [encoder.encode(t) for t in texts]
-                lossless = [decode(vocabulary.value, ids.tolist()) == t for ids, t in zip(found, texts)]
+                lossless = [decode(content, ids.tolist()) == t for ids, t in zip(found, texts)]
                 sizes = np.array([len(ids) for ids in found], np.int32)
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
