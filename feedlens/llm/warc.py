@@ -42,9 +42,8 @@ RECORD = (
 )
 
 
-def sha1_base32(payload: Column) -> Column:
-    """SHA-1 in base32: each 5 hexadecimal digits (20 bits) are 4 base32 digits."""
-    digest = F.sha1(payload)
+def base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 in base32: each 5 digits (20 bits) are 4 base32 digits."""
     groups = [F.lpad(F.conv(F.substring(digest, 1 + 5 * i, 5), 16, 32), 4, "0") for i in range(8)]
     return F.translate(F.concat(*groups), JAVA_32, BASE32)
 
@@ -84,7 +83,7 @@ def write_warc(
     typed = captures.withColumn("sha1", F.sha1("payload")).join(first, "sha1")
     revisit = (F.octet_length("payload") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
     typed = typed.select(
-        "page", "sha1", sha1_base32(F.col("payload")).alias("digest"),
+        "page", "sha1", base32(F.col("sha1")).alias("digest"),
         F.when(revisit, F.col("first").cast("string")).alias("first"),
         F.when(revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
@@ -206,7 +205,7 @@ def archive_round_trip(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFram
     found = stored(
         record.select(
             "record_id", "record_type", "refers_to", F.octet_length("payload").cast("bigint").alias("bytes"),
-            F.when(F.col("record_type") == "response", sha1_base32(F.col("payload"))).otherwise(F.col("payload_digest")).alias("digest"),
+            F.when(F.col("record_type") == "response", F.sha1("payload")).alias("sha1"), "payload_digest",
         ).distinct(),
         "warc-records",
     )
@@ -218,5 +217,5 @@ def archive_round_trip(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFram
 
     return found.join(full, "refers_to", "left").select(
         page("record_id").alias("page_id"), F.coalesce("full", "bytes").alias("payload_bytes"),
-        F.col("digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),
+        F.coalesce(base32(F.col("sha1")), "payload_digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),
     )
