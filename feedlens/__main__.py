@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
     python -m feedlens JOB DATA_FOLDER [--as-of DATE] [--cohort-date DATE]
-                       [--out FOLDER] [--show N]
+                       [--table NAME --location FOLDER] [--out FOLDER] [--show N]
 
 JOB is any function of `feedlens.runs` (for example segment_summary,
 weekly_user_flow, daily_segment_load).  The result is written as Parquet to
---out when given, else its first rows are printed.
+--out when given, else its first rows are printed.  Jobs that load a table take
+its name and location; a table given a location keeps all days that earlier
+runs loaded there.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens import runs
 
-PARAMETERS = ("as_of", "cohort_date", "first", "last", "k", "n")
+PARAMETERS = ("as_of", "cohort_date", "first", "last", "k", "n", "table", "location")
 
 
 def jobs() -> dict:
@@ -44,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--last")
     parser.add_argument("--k", type=int)
     parser.add_argument("--n", type=int)
+    parser.add_argument("--table", help="table to load")
+    parser.add_argument("--location", help="folder that holds the table's data")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)

@@ -46,12 +46,16 @@ class AnchorScanner(HTMLParser):
                 return True
         return False
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers read `<![...]>` as a comment that ends at the next `>`."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         if tag == "a":
             href = None
             for name, value in attrs:
                 if name == "href":
-                    href = value
+                    href = value or ""
             self.anchors.append((href, self.open_scopes > 0))
         if tag in VOID_ELEMENTS:
             return
@@ -81,16 +85,10 @@ class AnchorScanner(HTMLParser):
 
 def scan_anchors(html: str | None, scope_tag: str | None = None, scope_class: str | None = None):
     """List of (pos, href, in_scope) for the anchors of one page, pos from 1.
-
-    A page whose markup stops the parser part-way keeps the anchors found
-    before that point, so one malformed page never fails a whole job.
-    """
+    An href without a value is empty; an anchor without one has null."""
     if not html:
         return []
     scanner = AnchorScanner(scope_tag, scope_class)
-    try:
-        scanner.feed(html)
-        scanner.close()
-    except (AssertionError, ValueError):
-        pass
+    scanner.feed(html)
+    scanner.close()
     return [(i + 1, href, scoped) for i, (href, scoped) in enumerate(scanner.anchors)]

@@ -256,11 +256,16 @@ def crawl_retry_list(
     needles: Iterable[str] = BOXSCORE_NEEDLES,
 ) -> DataFrame:
     """Frontier pages with no successful fetch, with attempts and last status."""
-    resolution = fetch_resolution(fetched)
+    # Only whether a page was fetched matters here, so no page text is shuffled.
+    resolution = fetched.groupBy("url").agg(
+        F.count("*").alias("attempts"),
+        F.max(F.struct("fetched_at", "fetch_id", "status"))["status"].alias("last_status"),
+        F.max(_ok_fetch()).alias("fetched"),
+    )
     return (
         crawl_frontier(fetched, store, base, years, needles)
         .join(resolution, "url", "left")
-        .where(F.col("html").isNull())
+        .where(~F.coalesce("fetched", F.lit(False)))
         .select(
             "kind",
             "file_name",

@@ -274,19 +274,23 @@ def segment_summary_true_inbound(feed: DataFrame, messages: DataFrame, as_of) ->
     inbound_rows = (
         restrict_days(messages, d, d)
         .where(F.col("receiver_id").isNotNull())
-        .select(F.col("receiver_id").alias("user_id"), F.col("user_id").alias("sender_id"))
-        .join(attrs, "user_id")
+        .groupBy(F.col("receiver_id").alias("user_id"), F.col("user_id").alias("sender_id"))
+        .agg(F.count("*").alias("n"))
+        # Apart from their aggregate's partitions, the attributes are shuffled for
+        # this join alone, which lets adaptive execution split a recipient whom
+        # very many users write to.
+        .join(attrs.repartition(), "user_id")
     )
     inbound = (
         inbound_rows.select(
-            "sender_id",
+            "sender_id", "n",
             F.col("os"),
             F.col("gender"),
             F.col("age").cast("string").alias("age"),
         )
         .groupingSets([[x] for x in DIMENSIONS], *DIMENSIONS)
         .agg(
-            F.count("*").alias("in_messages"),
+            F.sum("n").alias("in_messages"),
             F.count_distinct("sender_id").alias("in_senders"),
             *[F.grouping(x).alias(f"g_{x}") for x in DIMENSIONS],
         )

@@ -13,6 +13,7 @@ rerun after a stop adds nothing that is already stored.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterable
 
@@ -96,7 +97,6 @@ def crawl_until_done(
     last: int = LAST_SEASON,
     years: Iterable[int] = DEFAULT_YEARS,
     needles: Iterable[str] = BOXSCORE_NEEDLES,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Alternate the schedule and box-score steps until a round stores nothing.
 
@@ -104,13 +104,14 @@ def crawl_until_done(
     (much smaller) table is checkpointed, since every round reads it; the
     raw log with all its attempts is not copied.  Each round's rows are
     committed to the store before the next round reads it, so a restarted
-    crawl resumes from what is stored.  Returns every row this crawl added.
+    crawl resumes from what is stored.  The crawl ends by itself: every round
+    but the last stores pages of a finite log.  Returns every row it added.
     """
     ensure_checkpoint_dir(spark)
     resolved = resolved_pages(fetched).checkpoint()
     years = list(years)
     run = uuid.uuid4().hex[:12]
-    for n in range(max_rounds):
+    for n in itertools.count():
         added = run_schedule_step(
             spark, fetched, store_root, base, first, last, f"crawl-{run}-{n:04d}-a", resolved
         ).count()
@@ -119,8 +120,6 @@ def crawl_until_done(
         ).count()
         if added == 0:
             break
-    else:
-        raise RuntimeError(f"crawl did not settle within {max_rounds} rounds")
     return (
         read_store(spark, store_root)
         .where(F.col("batch").startswith(f"crawl-{run}-"))

@@ -3,9 +3,9 @@
 Usable rows are written unchanged, repeats kept, under
 `<target>/<log>/status=usable/event_date=<day>/`; unusable rows go to
 `status=quarantine` beside them.  One scan and one write per log: the
-status is a partition column, not a second pass.  Partitions are replaced
-dynamically, so a rerun replaces what an earlier run wrote for the same days
-instead of appending to it.
+status is a partition column, not a second pass.  A load reads whole logs, so
+it replaces all that an earlier run wrote; nothing stale stays behind.  Rows are
+gathered by day before writing, so each day is a few files.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ def write_log(df: DataFrame, usable: F.Column, path: str) -> None:
     (
         df.withColumn("status", status)
         .withColumn("event_date", F.to_date("time"))
+        .hint("rebalance", "event_date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("status", "event_date")
         .parquet(path)
     )
@@ -46,7 +47,7 @@ def load_counts(spark: SparkSession, log: str, path: str) -> DataFrame:
     """(log, event_date, rows_written, rows_quarantined) read back from the
     partition columns of what was written (no data columns are read)."""
     return (
-        spark.read.parquet(path)
+        spark.read.schema("status string, event_date date").parquet(path)
         .groupBy("event_date")
         .agg(
             F.count_if(F.col("status") == "usable").alias("rows_written"),

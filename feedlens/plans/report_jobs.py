@@ -36,7 +36,8 @@ def dashboard_refresh(
     k: int = 5,
     parallel_writes: int = 4,
 ) -> DataFrame:
-    """Recompute every dashboard dataset and write each under `target/<name>`.
+    """Recompute every dashboard dataset and write each under `target/<name>`,
+    replacing the one of an earlier refresh.
 
     The raw log is reduced once to one row per (user, source, day) with that
     day's likes and views; that table is checkpointed and feeds the active
@@ -66,7 +67,7 @@ def dashboard_refresh(
     }
     def write(item) -> str:
         name, df = item
-        df.write.mode("errorifexists").parquet(f"{target}/{name}")
+        df.write.mode("overwrite").parquet(f"{target}/{name}")
         return name
 
     # The datasets are independent jobs; submitting them from a few threads

@@ -6,8 +6,8 @@
   run stores the day twice.
 * `segment_history_upsert`: merges one fresh day into an existing history
   table, keeping every other day exactly as stored.
-* `segment_backfill`: loads a range of days in chunks, recording finished
-  days in a progress log so a restarted job skips them.
+* `segment_backfill`: loads a range of days, recording each finished day in a
+  progress log so a restarted job skips it.
 
 Each fresh summary is checkpointed (to the session's shared checkpoint
 folder) before it is written, which cuts its lineage back to the raw logs:
@@ -112,12 +112,15 @@ def segment_backfill(
     """Load the segment summary of every day in [first, last].
 
     Pending days are summarised `days_per_job` at a time in one pass over
-    the logs (grouping by day), each day's partition replaced, then the
-    chunk's days are appended to the progress log.  A job stopped anywhere
-    and started again redoes at most the unfinished chunk, whose days are
-    replaced rather than appended, so no day is ever stored twice.
+    the logs (grouping by day).  Each day is then replaced and recorded by
+    itself.  A job stopped anywhere and started again redoes no recorded day,
+    and no day is ever stored twice.
     Returns the table's rows for the range.
     """
+    def record(day: dt.date) -> None:
+        row = spark.createDataFrame([(day,)], "event_date date").coalesce(1)
+        row.write.mode("overwrite").parquet(f"{progress_path}/day={day.isoformat()}")
+
     lo, hi = as_date(first), as_date(last)
     create_summary_table(spark, table, location)
     done = completed_days(spark, progress_path)
@@ -127,8 +130,5 @@ def segment_backfill(
         fresh = segment_summary_range(feed, messages, chunk[0], chunk[-1]).where(
             F.col("event_date").isin(chunk)
         )
-        replace_days(spark, _fresh(spark, fresh), table, chunk)
-        spark.createDataFrame([(d,) for d in chunk], "event_date date").write.mode(
-            "append"
-        ).parquet(progress_path)
+        replace_days(spark, _fresh(spark, fresh), table, chunk, record)
     return read_summary(spark, table).where(F.col("event_date").between(F.lit(lo), F.lit(hi)))

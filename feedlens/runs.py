@@ -284,33 +284,39 @@ def segment_summary_audit(spark: SparkSession, root: str, first=None, last=None)
     )
 
 
-def daily_segment_load(spark: SparkSession, root: str, as_of=None, table: str | None = None) -> DataFrame:
-    location = None
-    if table is None:
-        table, location = _table_name("segment_summary"), scratch_folder(spark, "segment_summary")
+def _summary_target(spark: SparkSession, table: str | None, location: str | None) -> tuple[str, str | None]:
+    """The table to load and its folder; a scratch table where neither is given."""
+    if table is None and location is None:
+        location = scratch_folder(spark, "segment_summary")
+    return table or _table_name("segment_summary"), location
+
+
+def daily_segment_load(
+    spark: SparkSession, root: str, as_of=None, table: str | None = None, location: str | None = None
+) -> DataFrame:
+    table, location = _summary_target(spark, table, location)
     return segment_jobs.daily_segment_load(
         spark, _feed(spark, root), _msgs(spark, root), _as_of(spark, root, as_of), table, location
     )
 
 
-def segment_summary_append(spark: SparkSession, root: str, as_of=None, table: str | None = None) -> DataFrame:
-    location = None
-    if table is None:
-        table, location = _table_name("segment_summary"), scratch_folder(spark, "segment_summary")
+def segment_summary_append(
+    spark: SparkSession, root: str, as_of=None, table: str | None = None, location: str | None = None
+) -> DataFrame:
+    table, location = _summary_target(spark, table, location)
     return segment_jobs.segment_summary_append(
         spark, _feed(spark, root), _msgs(spark, root), _as_of(spark, root, as_of), table, location
     )
 
 
 def segment_backfill(
-    spark: SparkSession, root: str, first=None, last=None, table: str | None = None, progress: str | None = None
+    spark: SparkSession, root: str, first=None, last=None, table: str | None = None, progress: str | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     if first is None or last is None:
         lo, hi = log_span(spark, root)
         first, last = first or lo, last or hi
-    location = None
-    if table is None:
-        table, location = _table_name("segment_summary"), scratch_folder(spark, "segment_summary")
+    table, location = _summary_target(spark, table, location)
     progress = progress or scratch_folder(spark, "segment_backfill_progress")
     return segment_jobs.segment_backfill(
         spark, _feed(spark, root), _msgs(spark, root), first, last, table, progress, location

@@ -8,6 +8,10 @@ system's metadata without reading any content.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +26,7 @@ def _kind_and_name(path: F.Column) -> list[F.Column]:
 
 def html_file_scan(spark: SparkSession, root: str) -> DataFrame:
     """(kind, file_name, html) for every non-empty file one level below root."""
-    df = spark.read.text(f"{root}/*/*", wholetext=True)
+    df = spark.read.text(f"{root}/*", wholetext=True)
     # File paths come URI-encoded ('%20', '%3F', '%25'); '+' is literal, so it
     # is protected before percent-decoding.
     path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "\\+", "%2B"))
@@ -33,22 +37,26 @@ def page_file_listing(spark: SparkSession, root: str) -> DataFrame:
     """(kind, file_name, length) of every file one level below root, empty
     files included.
 
-    Listing is file-system metadata: the kind folders are listed through the
-    Hadoop FileSystem API and the sizes come from the listing, never from
-    opening a file.  The listing is built folder by folder on the driver,
-    as Spark's own file index does for a scan.
+    The driver lists the kind folders; tasks list the files in them, a folder
+    each. No file is opened.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    rows = []
-    for kind_status in fs.listStatus(base):
-        kind = kind_status.getPath().getName()
-        if not kind_status.isDirectory() or kind.startswith((".", "_")):
-            continue
-        for st in fs.listStatus(kind_status.getPath()):
-            name = st.getPath().getName()
-            if st.isFile() and not name.startswith((".", "_")):
-                rows.append((kind, name, int(st.getLen())))
-    return spark.createDataFrame(rows, "kind string, file_name string, length bigint")
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    store = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    kinds = [(f.getPath().getName(),) for f in store.listStatus(base) if f.isDirectory()]
+    folders = spark.createDataFrame(kinds, "kind string").where(~F.col("kind").rlike("^[._]"))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, folder = FileSystem.from_uri(root)
+        for batch in batches:
+            for kind in batch.column("kind").to_pylist():
+                files = [f for f in fs.get_file_info(FileSelector(f"{folder}/{kind}")) if f.is_file]
+                yield pa.RecordBatch.from_pydict(
+                    {"kind": [kind] * len(files), "file_name": [f.base_name for f in files], "length": [f.size for f in files]},
+                    pa.schema([("kind", pa.string()), ("file_name", pa.string()), ("length", pa.int64())]),
+                )
+
+    return (
+        folders.repartition(max(1, len(kinds)), "kind")
+        .mapInArrow(listed, "kind string, file_name string, length bigint")
+        .where(~F.col("file_name").rlike("^[._]"))
+    )

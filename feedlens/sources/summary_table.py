@@ -8,13 +8,14 @@ insert, so a frame whose columns come in another order cannot swap values.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.plans.workspace import path_exists
 from feedlens.schemas import MEASURES, SEGMENT_COLUMNS
 
 SUMMARY_DDL = (
@@ -24,12 +25,17 @@ SUMMARY_DDL = (
 
 
 def create_summary_table(spark: SparkSession, table: str, location: str | None = None) -> None:
-    """Create the summary table if absent, stored as Parquet partitioned by event_date."""
+    """Create the summary table if absent, stored as Parquet partitioned by event_date.
+
+    A table created over a location that earlier sessions loaded has their days.
+    """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({SUMMARY_DDL}) USING parquet "
         f"PARTITIONED BY (event_date){where}"
     )
+    if location and path_exists(spark, location):
+        spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
 def _by_name(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -45,50 +51,41 @@ def append_summary(spark: SparkSession, df: DataFrame, table: str) -> None:
     _by_name(spark, df, table).write.insertInto(table)
 
 
-@contextlib.contextmanager
-def _dynamic_partition_overwrite(spark: SparkSession):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def _location(spark: SparkSession, table: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    return described.where("col_name = 'Location'").first()["data_type"].rstrip("/")
 
 
-def clear_day(spark: SparkSession, table: str, day: dt.date) -> None:
-    """Remove every row of one day through a static-partition overwrite with no rows."""
-    cols = [c for c in spark.table(table).columns if c != "event_date"]
-    nulls = ", ".join(f"CAST(NULL AS {spark.table(table).schema[c].dataType.simpleString()})" for c in cols)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (event_date = DATE'{day.isoformat()}') "
-        f"SELECT {nulls} WHERE false"
-    )
+def replace_day(spark: SparkSession, df: DataFrame, table: str, day: dt.date) -> None:
+    """Make the table's rows for one day exactly those of `df` for that day.
+
+    Only the day's own folder is written, so loads of other days can run at
+    the same time, in this session or another.
+    """
+    folder = f"{_location(spark, table)}/event_date={day.isoformat()}"
+    rows = _by_name(spark, df.where(F.col("event_date") == F.lit(day)), table).drop("event_date")
+    # A day has one row per segment: a single small file.
+    rows.coalesce(1).write.mode("overwrite").parquet(folder)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (event_date = DATE'{day.isoformat()}')")
 
 
 def replace_days(
-    spark: SparkSession, df: DataFrame, table: str, days: Iterable[dt.date]
+    spark: SparkSession, df: DataFrame, table: str, days: Iterable[dt.date],
+    finished: Callable[[dt.date], None] = lambda day: None, parallel_days: int = 8,
 ) -> None:
-    """Make the table's rows for `days` exactly the rows of `df` for those days.
-
-    Days present in `df` are replaced in one dynamic-partition overwrite
-    (each day's partition is swapped at job commit); days of `days` that
-    `df` has no rows for are cleared.  Other days are not touched, and a
-    rerun leaves the table unchanged.  `df` should be materialised (a
-    checkpoint or a written table) because it is read twice: once to find
-    the days it holds, once to write them.
+    """Replace each of `days` by the rows of `df` for it; a day without rows
+    becomes empty. Other days are not touched, and a rerun changes nothing.
+
+    `finished` is called with each day once its rows are stored. `df` should be
+    materialised (a checkpoint or a written table), as each day reads it.
     """
-    days = sorted(set(days))
-    present = {
-        r[0]
-        for r in df.select("event_date").distinct().collect()
-    }
-    with _dynamic_partition_overwrite(spark):
-        if present:
-            _by_name(spark, df, table).write.insertInto(table, overwrite=True)
-        for d in days:
-            if d not in present:
-                clear_day(spark, table, d)
+    def load(day: dt.date) -> None:
+        replace_day(spark, df, table, day)
+        finished(day)
+
+    with ThreadPoolExecutor(parallel_days) as pool:
+        list(pool.map(load, sorted(set(days))))
+    spark.catalog.refreshTable(table)
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame:

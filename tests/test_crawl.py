@@ -263,3 +263,10 @@ def test_scoped_scan_matches_tree_walk():
         assert scan_anchors(html, "div", "filter") == brute_anchors(html)
 
     check()
+
+
+def test_marked_sections_and_empty_links():
+    from feedlens.functions.html_links import scan_anchors
+
+    html = "<a href='/x'>x</a><![foo bar]><a href='/y'>y</a><a href>z</a><a>w</a>"
+    assert [href for _, href, _ in scan_anchors(html)] == ["/x", "/y", "", None]

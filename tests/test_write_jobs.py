@@ -158,3 +158,60 @@ def test_jobs_prune_day_folders_of_loaded_logs(spark, sf001, scratch):
     for f in filters:
         assert "= usable" in f
         assert re.search(r"event_date#\d+ >= 2024-04-16", f) and re.search(r"event_date#\d+ <= 2024-04-16", f)
+
+
+def test_a_table_created_again_over_its_folder_has_all_loaded_days(spark, sf001, scratch):
+    fa, ma = logs(spark, sf001)
+    first, last = D(2024, 4, 1), D(2024, 4, 3)
+    table, folder, progress = f"summary_{uuid.uuid4().hex[:8]}", f"{scratch}/summary", f"{scratch}/progress"
+    expected = rows(segments.segment_summary_range(fa, ma, first, last))
+    assert rows(segment_jobs.segment_backfill(spark, fa, ma, first, last, table, progress, folder)) == expected
+    # What a new session starts from: the files are there, its catalog has no such table.
+    spark.sql(f"DROP TABLE {table}")
+    assert rows(segment_jobs.segment_backfill(spark, fa, ma, first, last, table, progress, folder)) == expected
+    spark.sql(f"DROP TABLE {table}")
+    segment_jobs.daily_segment_load(spark, fa, ma, D(2024, 4, 5), table, folder)
+    assert rows(read_summary(spark, table)) == sorted(expected + rows(segments.segment_summary(fa, ma, D(2024, 4, 5))))
+
+
+def test_loads_at_the_same_time_keep_each_others_days(spark, sf001, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    fa, ma = logs(spark, sf001)
+    table = new_table(spark, scratch)
+    dates = [D(2024, 4, n) for n in range(10, 14)]
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda a: segment_jobs.daily_segment_load(spark, fa, ma, a, table), dates))
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+    assert rows(read_summary(spark, table)) == sorted(r for a in dates for r in rows(segments.segment_summary(fa, ma, a)))
+
+
+def test_event_log_load_replaces_what_it_wrote(spark, sf001, scratch):
+    fa, ma = logs(spark, sf001)
+    fa, target = fa.where("time < '2024-03-08'"), f"{scratch}/logs"
+
+    def load(feed, messages):
+        found = event_log_load.event_log_load(spark, feed, messages, target).groupBy("log").agg(
+            F.sum("rows_written"), F.sum("rows_quarantined")
+        )
+        return {r[0]: tuple(r)[1:] for r in found.collect()}
+
+    broken = fa.withColumn("action", F.when(F.col("user_id") % 2 == 0, F.col("action")))
+    assert load(broken, ma)["feed"][1] > 0
+    usable = fa.where(event_log_load.usable_feed_row())
+    n = usable.count()
+    assert load(usable, ma)["feed"] == (n, 0)
+    shorter = usable.where("time < '2024-03-06'")
+    assert load(shorter, ma.limit(0)) == {"feed": (shorter.count(), 0)}
+
+
+def test_dashboard_can_be_refreshed_again(spark, sf001, scratch):
+    from feedlens.plans.report_jobs import dashboard_refresh
+
+    fa, _ = logs(spark, sf001)
+    target = f"{scratch}/dashboard"
+    dashboard_refresh(spark, fa, target, AS_OF, D(2024, 3, 20))
+    part = fa.where("time < '2024-03-10'")
+    counts = dict(map(tuple, dashboard_refresh(spark, part, target, AS_OF, D(2024, 3, 6)).collect()))
+    assert counts["dau"] == part.select(F.to_date("time")).distinct().count()
