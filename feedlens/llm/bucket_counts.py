@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 PARTS = 16
 
 
-def sum_counts(counts: DataFrame) -> np.ndarray:
+def sum_counts(counts: DataFrame, size: int) -> np.ndarray:
     """Sum vectors given as rows (part, counts), a part being a range of
-    buckets; the result is one vector, whatever the number of rows."""
+    buckets; the result is one vector of `size`, whatever the number of rows."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -30,7 +30,10 @@ def sum_counts(counts: DataFrame) -> np.ndarray:
         )
 
     rows = counts.repartition(PARTS, "part").mapInArrow(add, "part int, counts binary").collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["part"])])
+    total = np.zeros(size, np.int64)
+    for r in rows:
+        np.split(total, PARTS)[r["part"]][:] = np.frombuffer(r["counts"], np.int64)
+    return total
 
 
 def split_counts(total: np.ndarray) -> pa.RecordBatch:
@@ -58,4 +61,4 @@ def count_buckets(docs: DataFrame, buckets: Callable[[bytes], np.ndarray], bits:
             total += np.bincount(np.concatenate(waiting), minlength=len(total))
         yield split_counts(total)
 
-    return sum_counts(docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "part int, counts binary"))
+    return sum_counts(docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "part int, counts binary"), 1 << bits)
