@@ -279,7 +279,7 @@ def segment_summary_true_inbound(feed: DataFrame, messages: DataFrame, as_of) ->
         # Apart from their aggregate's partitions, the attributes are shuffled for
         # this join alone, which lets adaptive execution split a recipient whom
         # very many users write to.
-        .join(attrs.repartition(), "user_id")
+        .join(attrs.hint("rebalance"), "user_id")
     )
     inbound = (
         inbound_rows.select(
