@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import add_columns
-from feedlens.llm.shingles import mix
+from feedlens.llm.shingles import distinct, mix
 
 TRIGGER_BYTES = 16
 ROWS_AT_ONCE = 5000
@@ -81,7 +81,7 @@ def shared_triggers(texts: DataFrame, size: int) -> DataFrame:
     """(doc_id, shared): each document's triggers that another document has too."""
     def own(rows: Iterable[tuple]) -> Iterator[tuple]:
         for (text,) in rows:
-            yield (np.unique(triggers(text or b"", size)[0]),)
+            yield (distinct(triggers(text or b"", size)[0]),)
 
     trigger = add_columns(texts, ["doc_id"], ["text"], own, "found array<bigint>").select("doc_id", F.explode("found").alias("trigger"))
     holders = Window.partitionBy("trigger")
