@@ -14,6 +14,9 @@ is a repeat, and all bytes it covers go. The method is prefix-free parsing:
    first `size` bytes. Equal neighbours are the repeats, and the smallest
    document id among their occurrences is the one that keeps them.
 
+Of equal texts only the one with the smallest id takes part; the others are
+repeats as a whole.
+
 The phrases of a trigger arrive in order of document id and are handled a few
 thousand at a time; between these, only the trigger's distinct strings are
 held. Trigger hashes only select candidates; the bytes themselves are compared.
@@ -77,6 +80,15 @@ def triggers(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return grams[place[start]].view(np.int64), start, np.append(start[1:], len(place))
 
 
+def first_copies(texts: DataFrame, size: int) -> DataFrame:
+    """(doc_id, first): the smallest id of every distinct text that is long enough to repeat."""
+    long = texts.where(F.octet_length("text") >= size)
+    return (
+        long.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", F.lit(True).alias("first")).distinct()
+    )
+
+
 def shared_triggers(texts: DataFrame, size: int) -> DataFrame:
     """(doc_id, shared): each document's triggers that another document has too."""
     def own(rows: Iterable[tuple]) -> Iterator[tuple]:
@@ -205,19 +217,25 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """(doc_id, n_bytes, n_spans, kept): per document its length, the number of
     runs removed, and the bytes left. Characters can be cut where a repeat
     starts or ends within one."""
-    # Both joins below read this one exchange of the texts.
+    # All joins below read this one exchange of the texts.
     texts = (
         docs.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
         .repartition("doc_id")
     )
+    firsts = first_copies(texts, size)
+    length = F.octet_length("text").cast("bigint")
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), length.alias("end")))
 
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
         for text, ranges in rows:
             kept, runs = cut_ranges(text, ranges or [])
             yield len(text), runs, kept
 
-    found = texts.join(repeated_ranges(texts, size), "doc_id", "left")
+    repeated = repeated_ranges(texts.join(firsts, "doc_id", "left_semi"), size)
+    found = texts.join(firsts, "doc_id", "left").join(repeated, "doc_id", "left").select(
+        "doc_id", "text", F.when(F.col("first") | (length < size), F.col("ranges")).otherwise(whole).alias("ranges")
+    )
     return add_columns(found, ["doc_id"], ["text", "ranges"], cut, "n_bytes bigint, n_spans bigint, kept binary")
 
 
