@@ -217,13 +217,13 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """(doc_id, n_bytes, n_spans, kept): per document its length, the number of
     runs removed, and the bytes left. Characters can be cut where a repeat
     starts or ends within one."""
-    # All joins below read this one exchange of the texts.
-    texts = (
-        docs.where(F.col("doc_id").isNotNull())
-        .select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-        .repartition("doc_id")
+    scanned = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("bigint"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
     )
-    firsts = first_copies(texts, size)
+    # Digests are taken from the scan, so that their filter does not ask for
+    # another exchange of the texts: all joins below read this one.
+    firsts = first_copies(scanned, size)
+    texts = scanned.repartition("doc_id")
     length = F.octet_length("text").cast("bigint")
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), length.alias("end")))
 
@@ -232,7 +232,7 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
             kept, runs = cut_ranges(text, ranges or [])
             yield len(text), runs, kept
 
-    repeated = repeated_ranges(texts.join(firsts, "doc_id", "left_semi"), size)
+    repeated = repeated_ranges(texts.join(firsts, "doc_id").select("doc_id", "text"), size)
     found = texts.join(firsts, "doc_id", "left").join(repeated, "doc_id", "left").select(
         "doc_id", "text", F.when(F.col("first") | (length < size), F.col("ranges")).otherwise(whole).alias("ranges")
     )
