@@ -11,21 +11,23 @@ Every segmentation decodes to exactly the text it came from: characters
 without a piece, the space mark itself among them, are written as bytes.
 
 The words of a line are merged in one of `VARIANTS` ways, chosen by text and
-line, so that frequent words are merged once for each way and then looked up. A null or
-empty text has no tokens.
+line, so that frequent words are merged once for each way and then looked up.
+New words of many texts are merged side by side. A null or empty text has no
+tokens.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -33,7 +35,11 @@ from pyspark.sql import types as T
 from feedlens.llm.common import add_columns
 
 VARIANTS = 4
-CACHE_WORDS = 500_000
+CACHE_WORDS = 200_000
+SHORT_CHARS = 32
+CHARS_AT_ONCE = 2_000_000
+NO_MERGE = 1 << 30
+GONE = -2  # a part that its left neighbour has taken in
 SPACE_MARK = "▁"
 #: No piece joins a line break to anything, or a space to what stands before it.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
@@ -42,15 +48,16 @@ _MASK = 0xFFFFFFFF
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Piece ids by text, the bytes of every id, and for each pair of pieces
+    """The ids of single bytes and characters, the bytes of every id, and for each pair of pieces
     that merge the merge's rank and result. Pieces with a better score rank first."""
 
-    ids: dict[str, int]
     byte_ids: list[int]
     content: list[bytes]
+    characters: np.ndarray  # the piece of every code point, or -1
     merges: dict[int, int]  # left id << 20 | right id: rank
-    results: list[int]  # by rank
-    neighbours: set[str]  # two characters that some piece has side by side
+    pairs: np.ndarray  # the keys of `merges`, sorted
+    pair_ranks: np.ndarray
+    results: np.ndarray  # by rank
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -78,85 +85,163 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         for k in range(1, len(text))
         if (a := text[:k]) in ids and (b := text[k:]) in ids
     }
-    neighbours = {text[k : k + 2] for text in ids for k in range(len(text) - 1)}
-    return Vocabulary(ids, byte_ids, content, merges, results, neighbours)
+    characters = np.full(sys.maxunicode + 1, -1, np.int32)
+    for text, i in ids.items():
+        if len(text) == 1:
+            characters[ord(text)] = i
+    pairs = np.array(sorted(merges), np.int64)
+    return Vocabulary(
+        byte_ids, content, characters, merges, pairs, np.array([merges[p] for p in pairs.tolist()], np.int64), np.array(results)
+    )
 
 
 class MergedUnits(dict):
     """The tokens of units of text, merged in one of the ways that the seed and
-    variant give, as bytes of 32-bit ids. Fills itself."""
+    variant give, as bytes of 32-bit ids."""
 
     def __init__(self, vocabulary: Vocabulary, dropout: float, key: int):
         self.vocabulary, self.limit, self.key = vocabulary, int(dropout * (_MASK + 1)), key
 
-    def __missing__(self, unit: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
+    def learn(self, units: set[str]) -> None:
+        """Merge the units that are not known yet, short ones together."""
+        if len(self) > CACHE_WORDS:
             self.clear()
-        # No merge crosses two characters that no piece has side by side, so a
-        # word and the marks around it are looked up apart.
-        pairs = map(add, unit, unit[1:])
-        cuts = [i for i, pair in enumerate(pairs, 1) if pair not in self.vocabulary.neighbours]
-        if cuts:
-            tokens = b"".join([self[unit[a:b]] for a, b in zip([0, *cuts], [*cuts, len(unit)])])
-        else:
-            tokens = np.array(self.merge(unit), np.int32).tobytes()
-        self[unit] = tokens
-        return tokens
+        short: dict[int, list[str]] = {}
+        for unit in units.difference(self):
+            if len(unit) > SHORT_CHARS:
+                self[unit] = np.array(self.merge(unit), np.int32).tobytes()
+            else:
+                short.setdefault(len(unit), []).append(unit)
+        if short:
+            self.merge_short(short)
+
+    def unit_key(self, unit: str) -> int:
+        return zlib.crc32(unit.encode(), self.key)
+
+    def skipped(self, key, place, rank):
+        """Whether dropout skips a candidate, for numbers or arrays of them."""
+        h = (key + place * 0x9E3779B1 + rank * 0x85EBCA77) & _MASK
+        return ((h ^ (h >> 15)) * 0x2C1B3C6D & _MASK) < self.limit
+
+    def candidates(self, key: np.ndarray, place: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of merges of neighbours; `NO_MERGE` where there is none or it is skipped."""
+        pairs, ranks = self.vocabulary.pairs, self.vocabulary.pair_ranks
+        wanted = left << 20 | right
+        at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+        rank = np.where(pairs[at] == wanted, ranks[at], NO_MERGE)
+        return np.where(self.skipped(key, place, rank), NO_MERGE, rank) if self.limit else rank
+
+    def merge_short(self, waiting: dict[int, list[str]]) -> None:
+        """Merge many units, given by length, side by side.
+
+        Each turn takes the best candidate from every unit's agenda, so all
+        units in work lose one part per turn and always have equally many.
+        Shorter units join when the others have come down to their length.
+        """
+        results, pieces = self.vocabulary.results, self.vocabulary.characters
+        longest = max(waiting)
+        units: list[str] = []
+        key, parts, places, agenda = (np.empty((0, n), np.int64) for n in (1, longest, longest, longest - 1))
+        for width in range(longest, 0, -1):
+            if more := waiting.get(width):
+                points = np.frombuffer("".join(more).encode("utf-32-le"), np.uint32).reshape(-1, width)
+                new_parts = pieces[points].astype(np.int64)
+                new_places = np.broadcast_to(np.arange(width), new_parts.shape)
+                new_key = np.array([self.unit_key(u) for u in more], np.int64)[:, None]
+                found = self.candidates(new_key, new_places[:, :-1], new_parts[:, :-1], new_parts[:, 1:])
+                units += more
+                key, parts, places, agenda = (
+                    np.concatenate(x) for x in ((key, new_key), (parts, new_parts), (places, new_places), (agenda, found))
+                )
+            row = np.arange(len(units))
+            best = agenda.argmin(1) if width > 1 else np.zeros(len(units), np.int64)
+            rank = agenda[row, best] if width > 1 else np.full(len(units), NO_MERGE)
+            done = rank == NO_MERGE
+            self.keep([units[i] for i in np.flatnonzero(done).tolist()], parts[done], places[done])
+            going = np.flatnonzero(~done)
+            if width == 1:
+                break
+            units = [units[i] for i in going.tolist()]
+            key, best, rank, row = key[going], best[going], rank[going], row[: len(going)]
+            stay = np.arange(width) != best[:, None] + 1
+            parts, places = (x[going][stay].reshape(len(going), width - 1) for x in (parts, places))
+            agenda = agenda[going][np.arange(width - 1) != best[:, None]].reshape(len(going), width - 2)
+            parts[row, best] = results[rank]
+            for left in (best - 1, best):
+                i = np.flatnonzero((left >= 0) & (left < width - 2))
+                at = left[i]
+                agenda[i, at] = self.candidates(key[i, 0], places[i, at], parts[i, at], parts[i, at + 1])
+
+    def keep(self, units: list[str], parts: np.ndarray, places: np.ndarray) -> None:
+        """Note the tokens of finished units with equally many parts."""
+        data, size = parts.astype(np.int32).tobytes(), 4 * parts.shape[1]
+        self.update(zip(units, [data[i : i + size] for i in range(0, len(data), size)]))
+        for i in np.flatnonzero((parts < 0).any(1)).tolist():
+            spelled = self.spell(parts[i].tolist(), [units[i][k] for k in places[i].tolist()])
+            self[units[i]] = np.array(spelled, np.int32).tobytes()
+
+    def spell(self, parts: list[int], characters: Iterable[str]) -> list[int]:
+        """The parts, with bytes for characters without a piece (-1)."""
+        found: list[int] = []
+        for p, c in zip(parts, characters):
+            found.extend([p] if p >= 0 else [self.vocabulary.byte_ids[b] for b in c.encode()])
+        return found
 
     def merge(self, unit: str) -> list[int]:
-        merges, results, limit = self.vocabulary.merges, self.vocabulary.results, self.limit
-        parts = [self.vocabulary.ids.get(c, -1) for c in unit]
+        """Merge one unit of any length, in time that hardly grows faster than it."""
+        merges, results = self.vocabulary.merges, self.vocabulary.results.tolist()
+        parts = self.vocabulary.characters[np.frombuffer(unit.encode("utf-32-le"), np.uint32)].tolist()
         size = len(parts)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        key = zlib.crc32(unit.encode(), self.key) if limit else 0
+        key = self.unit_key(unit)
         # The agenda orders candidates by rank, then from left to right.
         agenda = [
-            rank << 32 | i for i in range(size - 1)
-            if parts[i] >= 0 and (rank := merges.get(parts[i] << 20 | parts[i + 1] & 0xFFFFF)) is not None
+            rank << 32 | i for i in range(size - 1) if (rank := merges.get(parts[i] << 20 | parts[i + 1])) is not None
         ]
         heapify(agenda)
         while agenda:
             candidate = heappop(agenda)
             rank, left = candidate >> 32, candidate & _MASK
             right = after[left]
-            if right >= size or parts[left] < 0 or merges.get(parts[left] << 20 | parts[right] & 0xFFFFF) != rank:
+            if right >= size or parts[left] == GONE or merges.get(parts[left] << 20 | parts[right]) != rank:
+                continue
+            if self.limit and self.skipped(key, left, rank):
                 continue
-            if limit:
-                h = (key + candidate * 0x9E3779B1 + rank * 0x85EBCA77) & _MASK
-                if ((h ^ (h >> 15)) * 0x2C1B3C6D & _MASK) < limit:
-                    continue
             parts[left] = piece = results[rank]
-            parts[right] = -2
+            parts[right] = GONE
             after[left] = beyond = after[right]
             if beyond < size:
                 before[beyond] = left
-                if (rank := merges.get(piece << 20 | parts[beyond] & 0xFFFFF)) is not None:
+                if (rank := merges.get(piece << 20 | parts[beyond])) is not None:
                     heappush(agenda, rank << 32 | left)
             prior = before[left]
-            if prior >= 0 and parts[prior] >= 0 and (rank := merges.get(parts[prior] << 20 | piece)) is not None:
+            if prior >= 0 and (rank := merges.get(parts[prior] << 20 | piece)) is not None:
                 heappush(agenda, rank << 32 | prior)
-        if -1 not in parts:
-            return [p for p in parts if p >= 0]
-        found: list[int] = []
-        for p, c in zip(parts, unit):
-            found.extend([p] if p >= 0 else [self.vocabulary.byte_ids[b] for b in c.encode()] if p == -1 else [])
-        return found
+        left = [i for i in range(size) if parts[i] != GONE]
+        return self.spell([parts[i] for i in left], [unit[i] for i in left])
 
 
 class SubwordEncoder:
     def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0, seed: int = 0):
         n = VARIANTS if dropout else 1
+        self.vocabulary = vocabulary
         self.variants = [MergedUnits(vocabulary, dropout, (seed * n + k) & _MASK) for k in range(n)]
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids. Each line is merged in the way that its place and the text choose."""
-        if not text:
-            return np.empty(0, np.int32)
-        way, n, tokens = zlib.crc32(text.encode()), len(self.variants), []
-        for i, line in enumerate((" " + text).splitlines(keepends=True)):
-            units = self.variants[(way >> i % 24) % n]
-            tokens.extend(map(units.__getitem__, UNIT.findall(line)))
-        return np.frombuffer(b"".join(tokens), np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of every text. Each line is merged in the way that its
+        place and the text choose."""
+        n = len(self.variants)
+        lines: list[list[tuple[int, list[str]]]] = []
+        for text in texts:
+            way = zlib.crc32(text.encode())
+            split = (" " + text).splitlines(keepends=True) if text else []
+            lines.append([((way >> i % 24) % n, UNIT.findall(line)) for i, line in enumerate(split)])
+        for k, known in enumerate(self.variants):
+            known.learn({unit for text in lines for way, units in text if way == k for unit in units})
+        look_up = [known.__getitem__ for known in self.variants]
+        return [
+            np.frombuffer(b"".join([t for way, units in text for t in map(look_up[way], units)]), np.int32) for text in lines
+        ]
 
 
 _encoders: dict[tuple, SubwordEncoder] = {}
@@ -171,9 +256,22 @@ def shared_encoder(model_key: int, vocabulary: Broadcast, dropout: float, seed:
     return _encoders[key]
 
 
-def decode(vocabulary: Vocabulary, ids: list[int]) -> str:
-    """The text of a token sequence, without the space that encoding puts first."""
-    return b"".join(map(vocabulary.content.__getitem__, ids)).decode("utf-8", "replace")[1:]
+def decode(vocabulary: Vocabulary, tokens: list[np.ndarray]) -> list[bytes]:
+    """The text, in UTF-8, of every token sequence, without the space that encoding puts first."""
+    pieces = pa.array(vocabulary.content, pa.large_binary()).take(pa.array(np.concatenate([np.empty(0, np.int32), *tokens])))
+    _, offsets, data = pieces.buffers()
+    at = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, tokens)])].tolist()
+    text = memoryview(data or b"")
+    return [bytes(text[a + 1 : b]) for a, b in zip(at, at[1:])]
+
+
+def in_portions(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts have about `size` characters together, or one text."""
+    lengths = pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    portion = np.cumsum(lengths, dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.slice(a, b - a)
 
 
 def encode_documents(
@@ -187,13 +285,11 @@ def encode_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(model_key, vocabulary, dropout, seed)
-        content = encoder.variants[0].vocabulary
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for batch in in_portions(whole, "text", CHARS_AT_ONCE):
                 texts = [t or "" for t in batch.column("text").to_pylist()]
-                found = [encoder.encode(t) for t in texts]
-                lossless = [decode(content, ids.tolist()) == t for ids, t in zip(found, texts)]
+                found = encoder.encode(texts)
+                lossless = [a == b.encode() for a, b in zip(decode(encoder.vocabulary, found), texts)]
                 sizes = np.array([len(ids) for ids in found], np.int32)
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
@@ -209,6 +305,9 @@ def encode_documents(
 def decode_tokens(encoded: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, text) of documents given as (doc_id, tokens)."""
     vocabulary = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
-    return add_columns(
-        encoded, ["doc_id"], ["tokens"], lambda rows: ((decode(vocabulary.value, ids or []),) for (ids,) in rows), "text string"
-    )
+
+    def texts(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for (ids,) in rows:
+            yield (decode(vocabulary.value, [np.array(ids or [], np.int32)])[0].decode("utf-8", "replace"),)
+
+    return add_columns(encoded, ["doc_id"], ["tokens"], texts, "text string")
