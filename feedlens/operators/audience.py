@@ -81,6 +81,23 @@ def approx_daily_active_users(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def daily_app_audience(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Distinct users per day over both logs: active in the feed alone, as
+    senders of messages alone, or in both.
+
+    Rows shrink to one per day and user before the shuffle, whatever the log.
+    """
+    in_feed = feed.select(day("time").alias("date"), "user_id", F.lit(True).alias("feed"), F.lit(False).alias("messages"))
+    sent = messages.select(day("time").alias("date"), "user_id", F.lit(False).alias("feed"), F.lit(True).alias("messages"))
+    users = in_feed.unionByName(sent).groupBy("date", "user_id").agg(F.max("feed").alias("feed"), F.max("messages").alias("messages"))
+    return users.groupBy("date").agg(
+        F.count("*").alias("users"),
+        F.count_if(~F.col("messages")).alias("feed_only"),
+        F.count_if(~F.col("feed")).alias("messages_only"),
+        F.count_if(F.col("feed") & F.col("messages")).alias("both"),
+    )
+
+
 def daily_likes_views(feed: DataFrame) -> DataFrame:
     """Likes and views per day; days whose rows have other actions get zeros."""
     return feed.groupBy(day("time").alias("date")).agg(
@@ -347,3 +364,14 @@ SELECT CAST(time AS DATE) AS date, count(*) AS messages,
        count(*) FILTER (WHERE receiver_id = user_id) AS self_messages
 FROM message_actions GROUP BY 1
 """
+
+DAILY_APP_AUDIENCE_SQL = """
+WITH f AS (SELECT DISTINCT CAST(time AS DATE) AS date, user_id FROM feed_actions),
+     m AS (SELECT DISTINCT CAST(time AS DATE) AS date, user_id FROM message_actions)
+SELECT date, count(*) AS users,
+       count(*) FILTER (WHERE m.user_id IS NULL) AS feed_only,
+       count(*) FILTER (WHERE f.user_id IS NULL) AS messages_only,
+       count(*) FILTER (WHERE f.user_id IS NOT NULL AND m.user_id IS NOT NULL) AS both
+FROM f FULL JOIN m USING (date, user_id)
+GROUP BY date
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import as_date
-from feedlens.operators import audience, crawl, lifecycle, report, segments
+from feedlens.operators import audience, crawl, lifecycle, report, segments, team_games
 from feedlens.plans import event_log_load as log_load
 from feedlens.plans import report_jobs, segment_jobs
 from feedlens.plans.workspace import scratch_folder
@@ -451,3 +451,19 @@ def boxscore_win_model(spark: SparkSession, root: str, cutoff=None) -> DataFrame
     from feedlens.operators import boxscores
 
     return boxscores.boxscore_win_model(tables.page_store(spark, root), cutoff)
+
+
+def daily_app_audience(spark: SparkSession, root: str) -> DataFrame:
+    return audience.daily_app_audience(_feed(spark, root), _msgs(spark, root))
+
+
+def boxscore_team_games(spark: SparkSession, root: str) -> DataFrame:
+    return team_games.boxscore_team_games(tables.game_boxscores(spark, root))
+
+
+def rolling_team_predictors(spark: SparkSession, root: str) -> DataFrame:
+    return team_games.rolling_team_predictors(boxscore_team_games(spark, root))
+
+
+def predictor_selection(spark: SparkSession, root: str, cutoff=team_games.SELECTION_CUTOFF) -> DataFrame:
+    return team_games.predictor_selection(boxscore_team_games(spark, root), cutoff)

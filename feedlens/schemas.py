@@ -45,6 +45,8 @@ PAGE_STORE = T.StructType(
     ]
 )
 
+GAME_BOXSCORES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("html", T.StringType())])
+
 MEASURES = [
     "likes",
     "views",
@@ -70,5 +72,6 @@ TABLE_SCHEMAS = {
     "message_actions": MESSAGE_ACTIONS,
     "fetched_pages": FETCHED_PAGES,
     "page_store": PAGE_STORE,
+    "game_boxscores": GAME_BOXSCORES,
     "segment_summary_history": SEGMENT_SUMMARY,
 }

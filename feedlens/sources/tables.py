@@ -40,6 +40,10 @@ def page_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "page_store")
 
 
+def game_boxscores(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "game_boxscores")
+
+
 def segment_summary_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "segment_summary_history")
 

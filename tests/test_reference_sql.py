@@ -22,6 +22,7 @@ CASES = [
     ("weekly_active_users", runs.weekly_active_users, audience.WEEKLY_ACTIVE_USERS_SQL, True),
     ("monthly_active_users", runs.monthly_active_users, audience.MONTHLY_ACTIVE_USERS_SQL, True),
     ("daily_likes_views", runs.daily_likes_views, audience.DAILY_LIKES_VIEWS_SQL, False),
+    ("daily_app_audience", runs.daily_app_audience, audience.DAILY_APP_AUDIENCE_SQL, False),
     ("post_ranking", runs.post_ranking, audience.POST_RANKING_SQL, True),
     ("top_posts", runs.top_posts, audience.TOP_POSTS_SQL.format(k=5), True),
     ("dau_by_age_group", runs.dau_by_age_group, audience.DAU_BY_AGE_GROUP_SQL, False),
