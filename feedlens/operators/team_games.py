@@ -63,13 +63,13 @@ def boxscore_team_games(pages: DataFrame) -> DataFrame:
     )
 
 
-def rolling_team_predictors(games: DataFrame, n: int = RECENT_GAMES) -> DataFrame:
-    """Per team and game: averages over the team's latest `n` games of earlier dates.
+def _with_predictors(games: DataFrame, n: int) -> DataFrame:
+    """Every team's games with averages over its latest `n` games of earlier dates.
 
     A team's games are first gathered by date. Every date has a game, so the
     last `n` dates hold all that count, and no row sees more than these.
     """
-    played = F.struct("file_name", *AVERAGED, "won")
+    played = F.struct("file_name", *AVERAGED, "is_home", "won")
     dates = games.groupBy("team", "date").agg(F.sort_array(F.collect_list(played)).alias("played"))
     before = Window.partitionBy("team").orderBy("date").rowsBetween(-n, -1)
     earlier = dates.select("team", "date", "played", F.flatten(F.collect_list("played").over(before)).alias("earlier"))
@@ -83,8 +83,13 @@ def rolling_team_predictors(games: DataFrame, n: int = RECENT_GAMES) -> DataFram
     wins = F.size(F.filter("latest", lambda g: g["won"]))
     return latest.select(
         "team", "date", F.size("latest").alias("games"), *[mean(c).alias(f"avg_{c}") for c in AVERAGED],
-        F.try_divide(wins, F.size("latest")).alias("win_share"), F.explode("played.file_name").alias("file_name"),
-    ).select("file_name", "team", "date", "games", *PREDICTORS)
+        F.try_divide(wins, F.size("latest")).alias("win_share"), F.explode("played").alias("game"),
+    ).select("game.file_name", "team", "date", "games", *PREDICTORS, "game.is_home", "game.won")
+
+
+def rolling_team_predictors(games: DataFrame, n: int = RECENT_GAMES) -> DataFrame:
+    """Per team and game: averages over the team's latest `n` games of earlier dates."""
+    return _with_predictors(games, n).drop("is_home", "won")
 
 
 def predictor_selection(
@@ -92,8 +97,7 @@ def predictor_selection(
 ) -> DataFrame:
     """The predictors by how strongly the home team's lead in each goes with a
     home win, over games before `cutoff` in which both teams have `n` earlier games."""
-    recent = rolling_team_predictors(games, n).where((F.col("date") < F.lit(as_date(cutoff))) & (F.col("games") == n))
-    sides = recent.join(games.select("file_name", "team", "is_home", "won"), ["file_name", "team"])
+    sides = _with_predictors(games, n).where((F.col("date") < F.lit(as_date(cutoff))) & (F.col("games") == n))
 
     def of(home: bool, name: str) -> Column:
         return F.max(F.when(F.col("is_home") == home, F.col(name)))
