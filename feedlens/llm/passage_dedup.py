@@ -39,6 +39,9 @@ from feedlens.llm.common import add_columns
 from feedlens.llm.shingles import distinct, mix
 
 TRIGGER_BYTES = 16
+#: 48 bits tell the triggers of a hundred terabytes apart well enough to select
+#: candidates, and take a quarter less room in the shuffles than 64.
+TRIGGER_MASK = np.uint64((1 << 48) - 1)
 ROWS_AT_ONCE = 5000
 _BASE = 0x9E3779B97F4A7C15
 
@@ -77,7 +80,7 @@ def triggers(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
         span += step
     place = (least & low).astype(np.int64)
     start = np.flatnonzero(np.diff(place, prepend=-1))
-    return grams[place[start]].view(np.int64), start, np.append(start[1:], len(place))
+    return (grams[place[start]] & TRIGGER_MASK).view(np.int64), start, np.append(start[1:], len(place))
 
 
 def first_copies(texts: DataFrame, size: int) -> DataFrame:
