@@ -19,7 +19,11 @@ repeats as a whole.
 
 The phrases of a trigger arrive in order of document id and are handled a few
 thousand at a time; between these, only the trigger's distinct strings are
-held. Trigger hashes only select candidates; the bytes themselves are compared.
+held. A trigger of more than `LARGE_GROUP` phrases can have any number of
+these, so its phrases are cut into pieces of at most three strings, grouped by
+the bytes that the three have in common. Equal strings still meet, and a group
+has at most 3 * 2^16 distinct ones. Hashes only select candidates; the bytes
+themselves are compared.
 
 Null and empty texts, and texts shorter than `size`, have no repeats. Rows
 that repeat a document id are one document and get the union of its repeats.
@@ -36,12 +40,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import add_columns
-from feedlens.llm.shingles import distinct, mix
+from feedlens.llm.shingles import mix
 
 TRIGGER_BYTES = 16
 #: 48 bits tell the triggers of a hundred terabytes apart well enough to select
 #: candidates, and take a quarter less room in the shuffles than 64.
 TRIGGER_MASK = np.uint64((1 << 48) - 1)
+LARGE_GROUP = 10_000
+PIECE = 3
 ROWS_AT_ONCE = 5000
 _BASE = 0x9E3779B97F4A7C15
 
@@ -65,11 +71,11 @@ def rolling_hash(data: np.ndarray, size: int) -> np.ndarray:
         length *= 2
 
 
-def triggers(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, end) of each trigger: it is that of the strings starting in [start, end)."""
+def triggers(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end, place) of each trigger: it is that of the strings starting in [start, end)."""
     data = np.frombuffer(text, np.uint8)
     if len(data) < size:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return tuple(np.empty((4, 0), np.int64))
     grams = rolling_hash(data, TRIGGER_BYTES)
     low = np.uint64(0xFFFFFFFF)
     least = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
@@ -80,7 +86,20 @@ def triggers(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
         span += step
     place = (least & low).astype(np.int64)
     start = np.flatnonzero(np.diff(place, prepend=-1))
-    return (grams[place[start]] & TRIGGER_MASK).view(np.int64), start, np.append(start[1:], len(place))
+    return (grams[place[start]] & TRIGGER_MASK).view(np.int64), start, np.append(start[1:], len(place)), place[start]
+
+
+def pieces(text: bytes, size: int, start: np.ndarray, end: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of the pieces of phrases. Strings are in one piece when
+    their distances to the trigger, divided by `PIECE`, are equal; the hash is
+    that of the bytes which all strings of such a piece have."""
+    string = np.concatenate([np.arange(a, b) for a, b in zip(start, end)])
+    trigger = np.repeat(place, end - start)
+    common = trigger - (trigger - string) // PIECE * PIECE
+    first = np.flatnonzero((np.diff(common, prepend=-1) != 0) | (np.diff(trigger, prepend=-1) != 0))
+    last = np.append(first[1:], len(string)) - 1
+    hashes = rolling_hash(np.frombuffer(text, np.uint8), size - PIECE + 1)[common[first]]
+    return (hashes & TRIGGER_MASK).view(np.int64), string[first], string[last] + 1
 
 
 def first_copies(texts: DataFrame, size: int) -> DataFrame:
@@ -93,21 +112,28 @@ def first_copies(texts: DataFrame, size: int) -> DataFrame:
 
 
 def shared_triggers(texts: DataFrame, size: int) -> DataFrame:
-    """(doc_id, shared): each document's triggers that another document has too."""
+    """(doc_id, shared): each document's triggers that another document has too,
+    those of large groups as their complement, a negative number."""
     def own(rows: Iterable[tuple]) -> Iterator[tuple]:
         for (text,) in rows:
-            yield (distinct(triggers(text or b"", size)[0]),)
+            yield (triggers(text or b"", size)[0],)
 
     trigger = add_columns(texts, ["doc_id"], ["text"], own, "found array<bigint>").select("doc_id", F.explode("found").alias("trigger"))
     holders = Window.partitionBy("trigger")
     return (
-        trigger.select("doc_id", "trigger", F.min("doc_id").over(holders).alias("low"), F.max("doc_id").over(holders).alias("high"))
-        .where("low < high").groupBy("doc_id").agg(F.collect_set("trigger").alias("shared"))
+        trigger.select(
+            "doc_id", "trigger", F.min("doc_id").over(holders).alias("low"), F.max("doc_id").over(holders).alias("high"),
+            F.count("*").over(holders).alias("phrases"),
+        )
+        .where("low < high")
+        .select("doc_id", F.when(F.col("phrases") > LARGE_GROUP, F.bitwise_not("trigger")).otherwise(F.col("trigger")).alias("trigger"))
+        .groupBy("doc_id").agg(F.collect_set("trigger").alias("shared"))
     )
 
 
 def phrases(texts: DataFrame, shared: DataFrame, size: int) -> DataFrame:
-    """(trigger, doc_id, start, phrase): the parse, restricted to shared triggers."""
+    """(trigger, doc_id, start, phrase): the parse, restricted to shared triggers.
+    Pieces of phrases have their own hash as trigger."""
     key = texts.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +148,12 @@ def phrases(texts: DataFrame, shared: DataFrame, size: int) -> DataFrame:
             rows, held = [], 0
             for doc_id, text, wanted in zip(*[whole.column(c) for c in ("doc_id", "text", "shared")]):
                 data = text.as_py() or b""
-                hashes, start, end = triggers(data, size)
-                known = np.isin(hashes, wanted.values.to_numpy())
-                hashes, start, end = hashes[known], start[known], end[known]
+                found, shared_here = triggers(data, size), wanted.values.to_numpy()
+                known, large = np.isin(found[0], shared_here), np.isin(~found[0], shared_here)
+                hashes, start, end = (x[known] for x in found[:3])
+                if large.any():
+                    cuts = pieces(data, size, *(x[large] for x in found[1:]))
+                    hashes, start, end = (np.concatenate(x) for x in zip((hashes, start, end), cuts))
                 rows.append((doc_id.as_py(), hashes, start, [data[a : b + size - 1] for a, b in zip(start.tolist(), end.tolist())]))
                 held += len(start)
                 if held > 50_000:
