@@ -7,7 +7,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import decontamination, jaccard_join, line_dedup, passage_dedup, quality, secret_scan, subword, toxicity, url_filter, warc
+from feedlens.llm import (
+    decontamination, jaccard_join, line_dedup, passage_dedup, quality, resampling, secret_scan, simhash, subword, toxicity,
+    url_filter, vector_codes, warc,
+)
 from feedlens.sources.tables import table_path
 
 
@@ -58,3 +61,15 @@ def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return passage_dedup.repeats_report(read(spark, root, "documents"))
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return vector_codes.compress_vectors(read(spark, root, "embeddings"))
+
+
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def find_similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    return simhash.simhash_groups(read(spark, root, "documents"))

@@ -7,9 +7,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
+import xxhash
+
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
@@ -173,3 +177,74 @@ def base_secrets(docs):
         kinds = Counter(s[3] for s in spans)
         out[d] = (kinds["assign"], kinds["access"], kinds["hex"], sha256(",".join(s[2] for s in sorted(spans))))
     return out
+
+
+def vector_codes(rows, parts=8, entries=16, rounds=6):
+    """{id: (code, error, error of its label, digest)} by plain nearest-entry search."""
+    kept = [(i, [math.floor(4096 * x) for x in v], label) for i, v, label in rows if v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    kept.sort(key=lambda r: r[0])
+    width = len(kept[0][1]) // parts
+    cut = [[v[p * width : (p + 1) * width] for p in range(parts)] for _, v, _ in kept]
+    books = [[v[p] for v in cut[:entries]] for p in range(parts)]
+
+    def nearest(p, part):
+        return min((sum((a - b) ** 2 for a, b in zip(part, e)), k) for k, e in enumerate(books[p]))
+
+    for _ in range(rounds):
+        for p in range(parts):
+            members = defaultdict(list)
+            for v in cut:
+                members[nearest(p, v[p])[1]].append(v[p])
+            books[p] = [[sum(x) // len(members[k]) for x in zip(*members[k])] if k in members else e for k, e in enumerate(books[p])]
+    found = [[nearest(p, v[p]) for p in range(parts)] for v in cut]
+    of_label = Counter()
+    for (_, _, label), near in zip(kept, found):
+        of_label[label] += sum(d for d, _ in near)
+    digest = sha256(",".join(str(x) for book in books for e in book for x in e))
+    return {
+        i: ("".join(f"{k:02x}" for _, k in near), sum(d for d, _ in near), of_label[label], digest)
+        for (i, _, label), near in zip(kept, found)
+    }
+
+
+def resampled(docs, items, percent=25, min_words=20, seed=7, buckets=10_000):
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+    def features(text):
+        w = word.findall(lower_ascii(text or ""))
+        return len(w), [zlib.crc32(x.encode()) % buckets for x in [*w, *map(" ".join, zip(w, w[1:]))]]
+
+    found = {d: features(t) for d, t in docs}
+    corpus, target = Counter(), Counter()
+    for _, f in found.values():
+        corpus.update(f)
+    for _, text in items:
+        target.update(features(text)[1])
+    all_corpus, all_target = sum(corpus.values()) + buckets, sum(target.values()) + buckets
+    out = {}
+    for d, (_, f) in found.items():
+        gains = [math.floor(1000 * math.log((target[b] + 1) * all_corpus / ((corpus[b] + 1) * all_target))) for b in f]
+        h = int(sha256(f"{seed}:{d}")[:8], 16)
+        weight = sum(gains) // len(gains) if gains else 0
+        out[d] = [len(f), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32))), None]
+    long = sorted((d for d in out if found[d][0] >= min_words), key=lambda d: (-out[d][2], d))
+    for rank, d in enumerate(long[: percent * len(long) // 100], 1):
+        out[d][3] = rank
+    return {d: tuple(x) for d, x in out.items()}
+
+
+def simhash_components(docs, n=3, distance=3):
+    prints = {}
+    for d, text in docs:
+        w = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text or ""))
+        hashes = [xxhash.xxh64_intdigest(" ".join(w[i : i + n]), 42) for i in range(max(1, len(w) - n + 1))] if w else []
+        prints[d] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    component = {d: d for d in prints}
+    changed = True
+    while changed:
+        changed = False
+        for a in prints:
+            for b in prints:
+                if component[a] < component[b] and (prints[a] ^ prints[b]).bit_count() <= distance:
+                    component[b], changed = component[a], True
+    return {d: (f"{prints[d]:016x}", component[d]) for d in prints}
