@@ -15,12 +15,12 @@ can be that similar, so the join works on a prefix of each set:
 A group of n near copies would give n * n / 2 pairs. So candidates are made in
 two rounds. First, the documents of an n-gram are only paired with the first of
 them. Then the groups found so far are known, and pairs are made between
-different groups only. No link between different groups is lost, and all links
-within a group lead to the same result.
+different groups only, without those of the first round. No link between different
+groups is lost, and all links within a group lead to the same result.
 
 Texts that are null or have no words are linked with nothing. A text of fewer
 words than n has one n-gram, its whole sequence. Rows that repeat a document id
-are one document. Rows without an id are not compared.
+are one document. Rows without an id are not compared and have no component.
 """
 
 from __future__ import annotations
@@ -36,7 +36,10 @@ from feedlens.llm.common import add_columns, stored
 from feedlens.llm.components import connected_components
 from feedlens.llm.shingles import run_hashes, word_hashes
 
-COUNT_BITS = 17
+#: N-grams are counted in 2^17 to 2^22 counters, more of them in a larger corpus:
+#: one for about 64 n-grams. The counts decide the order, and so the cost, only.
+COUNT_BITS = range(17, 23)
+BYTES_PER_COUNTER = 400
 RANGES = 16
 
 
@@ -54,10 +57,12 @@ def _least(percent: int, size):
 def prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document: size and checksums of its set, how the set spreads over
     ranges of hash values, and its rarest n-grams, rarest first."""
-    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary").alias("text"))
-    shift = np.uint64(64 - COUNT_BITS)
+    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((size // BYTES_PER_COUNTER).bit_length(), COUNT_BITS[0]), COUNT_BITS[-1])
+    shift = np.uint64(64 - bits)
     counts = docs.sparkSession.sparkContext.broadcast(
-        count_buckets(docs, lambda text: (ngram_set(text, n) >> shift).astype(np.int64), COUNT_BITS).astype(np.uint64)
+        count_buckets(docs, lambda text: (ngram_set(text, n) >> shift).astype(np.int64), bits).clip(max=2**32 - 1).astype(np.uint32)
     )
 
     def describe(rows: Iterable[tuple]) -> Iterator[tuple]:
@@ -102,9 +107,13 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent
         .where(apart <= both - 2 * required_overlap(percent, F.col("size_a"), F.col("size_b")))
         .select("a", "b")
     )
+    # The pairs are written first: knowing their size, Spark can send few pairs to
+    # all texts, and only the texts of pairs are shuffled to meet each other.
+    near = stored(near, "candidate-pairs")
     text = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    firsts = text.join(near.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
     texts = near.join(text.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        text.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
+        firsts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
     )
 
     def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
@@ -123,13 +132,15 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id): the size of each document's set, and
     the smallest id among the documents that links lead to, itself included."""
     sets = stored(prefixes(docs, n, percent), "ngram-prefixes")
+    compared = sets.where("size > 0 and doc_id is not null")
     equal = ["size", "total", "mixed"]
-    firsts = sets.where("size > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
-    entry = sets.where("size > 0").select("doc_id", "size", F.posexplode("prefix").alias("pos", "gram"))
-    shared = entry.groupBy("gram").count().where("count > 1").select("gram")
-    entry = stored(
-        entry.join(shared, "gram").join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "shared-ngrams"
+    firsts = stored(compared.groupBy(*equal).agg(F.min("doc_id").alias("first")), "first-copies")
+    entry = (
+        compared.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+        .select("doc_id", "size", F.posexplode("prefix").alias("pos", "gram"))
     )
+    shared = entry.groupBy("gram").count().where("count > 1").select("gram")
+    entry = stored(entry.join(shared, "gram"), "shared-ngrams")
 
     leader = entry.groupBy("gram").agg(F.min(F.struct("doc_id", "size", "pos")).alias("l"))
     star = (
@@ -137,11 +148,11 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
         .where((F.col("doc_id") != F.col("l.doc_id")) & _possible(percent, F.col("size"), F.col("pos"), F.col("l.size"), F.col("l.pos")))
         .select(F.col("l.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     )
+    star = stored(star, "first-pairs")
     links = stored(verified(star, docs, sets, n, percent), "similar-pairs")
 
     group = connected_components(links).withColumnRenamed("node", "doc_id")
     known = entry.join(group, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    known = stored(known, "grouped-ngrams")
     main = known.groupBy("gram").agg(
         F.min(F.struct("doc_id", "component"))["component"].alias("main"),
         F.min("component").alias("low"), F.max("component").alias("high"),
@@ -158,15 +169,15 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
             & _possible(percent, F.col("size"), F.col("pos"), F.col("other_size"), F.col("other_pos"))
         )
         .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+        .join(star, ["a", "b"], "left_anti")
     )
     links = links.unionByName(verified(between, docs, sets, n, percent))
 
     final = connected_components(links).withColumnRenamed("node", "first")
     named = firsts.join(final, "first", "left").select(*equal, F.coalesce("component", "first").alias("component"))
-    return docs.select("doc_id").where(F.col("doc_id").isNull()).select("doc_id", F.lit(None).cast("bigint").alias("n_shingles"), F.col("doc_id").alias("component_id")).unionByName(
-        sets.join(named, equal, "left").select(
-            "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-        )
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    return sets.join(named, equal, "left").select(
+        "doc_id", F.col("size").cast("bigint").alias("n_shingles"), component.alias("component_id")
     )
 
 

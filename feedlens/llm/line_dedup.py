@@ -36,7 +36,7 @@ def common_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Dat
     keys = stored(
         line.select("doc_id", "pos", key.alias("key"))
         .where(F.char_length("key") >= min_chars)
-        .select("doc_id", "pos", F.xxhash64("key").alias("h"), F.xxhash64("key", F.lit(1)).alias("g")),
+        .select("doc_id", "pos", F.xxhash64("key").alias("h"), F.xxhash64(F.lit(1), "key").alias("g")),
         "line-keys",
     )
     common = (

@@ -31,18 +31,17 @@ from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from feedlens.llm.common import add_columns
+from feedlens.llm.common import add_columns, in_portions
 from feedlens.llm.shingles import mix
 
 STATES_KEPT = 1_000_000
 STATES_AT_ONCE = 20_000
 SHORT_CHARS = 32
-CHARS_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 500_000
 NO_MERGE = 1 << 30
 GONE = -2  # a part that its left neighbour has taken in
 SPACE_MARK = "▁"
@@ -366,15 +365,6 @@ def decode(vocabulary: Vocabulary, tokens: list[np.ndarray]) -> list[bytes]:
     return [bytes(text[a + 1 : b]) for a, b in zip(at, at[1:])]
 
 
-def in_portions(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts have about `size` characters together, or one text."""
-    lengths = pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    portion = np.cumsum(lengths, dtype=np.int64) // size
-    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
-    for a, b in zip(cuts, cuts[1:]):
-        yield batch.slice(a, b - a)
-
-
 def encode_documents(
     docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
@@ -387,7 +377,7 @@ def encode_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(model_key, vocabulary, dropout, seed)
         for whole in batches:
-            for batch in in_portions(whole, "text", CHARS_AT_ONCE):
+            for batch in in_portions(whole, ["text"], BYTES_AT_ONCE):
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 found = encoder.encode(texts, batch.column("doc_id").to_pylist())
                 lossless = [a == b.encode() for a, b in zip(decode(encoder.vocabulary, found), texts)]

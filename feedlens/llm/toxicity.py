@@ -1,11 +1,10 @@
 """Score documents for toxicity with a weighted grammar over clauses.
 
-Two transducers are composed. The first turns words into symbols: insult,
-threat, target, negation, reported speech, or nothing. The second reads the
-symbols of one clause and weighs each insult or threat by its surroundings: more
-when a target is addressed, less when the clause is negated or reports what
-somebody said. A document's score comes from its matched clauses, never from
-isolated words: a logistic function of their sum and of the strongest one.
+Words are turned into symbols: insult, threat, target, negation, reported speech,
+or just a word. Transducers for each of these are composed into one machine (see
+`clause_grammar`), which weighs every clause with an insult or threat by the order
+of its symbols. A document's score comes from these clauses, never from isolated
+words: a logistic function of their sum and of the strongest one.
 
 Insults beyond a short starting list are learned as word stems from labelled
 documents: stems that occur in toxic documents and hardly ever in others. Stems
@@ -13,6 +12,7 @@ and logistic weights are fitted on at most `SAMPLE_DOCS` labelled documents,
 of which equal texts count once.
 
 A null or empty text has no clauses and gets the score of a harmless document.
+Repeated rows are scored alike, and so are rows without an id.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common import add_columns
+from feedlens.llm.clause_grammar import GRAMMAR, INSULT, NEGATION, REPORT, TARGET, THREAT, WORD
+from feedlens.llm.common import add_columns, keyed_rows
 
 SAMPLE_DOCS = 20_000
-MAX_STEMS = 5_000
 STEM_CHARS = range(4, 9)
 
 INSULTS = "idiot moron stupid scum trash loser worthless pathetic disgusting bastard imbecile vermin".split()
@@ -37,13 +37,13 @@ THREATS = "kill hurt destroy stab shoot beat burn strangle".split()
 TARGETS = "you your yours they them he she him her du ihr sie tu vous ils usted ustedes ellos".split()
 NEGATIONS = "not never no isn't aren't nicht kein keine nie ne pas jamais nunca".split()
 REPORTS = "said says wrote writes quoted claimed sagte schrieb dit écrit dijo escribió".split()
-SYMBOLS = {w: s for s, ws in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in ws}
+#: Symbols of known words. The grammar weighs an address by what was said before it.
+KNOWN = {w: (s, 1.0) for s, ws in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS)) for w in ws}
+PLAIN = (WORD, 0.0)
+HARSH = (INSULT, THREAT)
 
-WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
-#: What an insult or threat counts in a clause that also holds these symbols.
-FACTORS = {"target": 1.5, "negation": 0.5, "report": 0.5}
-
 
 @dataclass
 class ToxicityModel:
@@ -51,47 +51,35 @@ class ToxicityModel:
     weights: tuple[float, ...] = ()
 
     def __post_init__(self):
-        self.known: dict[str, tuple[str, float] | None] = {}
-
-    def symbol(self, word: str) -> tuple[str, float] | None:
-        """First transducer: a lower-case word's symbol and weight."""
-        if word in SYMBOLS:
-            return SYMBOLS[word], 0.0
-        if word in THREATS:
-            return "threat", 1.0
+        self.symbols: dict[str, tuple[str, float]] = {}
+
+    def symbol(self, word: str) -> tuple[str, float]:
+        """The symbol and weight of a lower-case word."""
+        if word in KNOWN:
+            return KNOWN[word]
         weight = self.stems.get("=" + word, 0.0)
         for n in STEM_CHARS:
             weight = max(weight, self.stems.get(word[:n], 0.0) if len(word) >= n else 0.0)
-        return ("insult", weight) if weight else None
-
-    def symbols(self, text: str) -> list[tuple[str, float]]:
-        if len(self.known) > 500_000:
-            self.known.clear()
-        known, found = self.known, []
-        for word in WORD.findall(text):
-            try:
-                s = known[word]
-            except KeyError:
-                s = known[word] = self.symbol(word)
-            if s:
-                found.append(s)
-        return found
-
-    def clause_weight(self, symbols: list[tuple[str, float]]) -> float:
-        """Second transducer: a threat alone is no match, it needs a target."""
-        kinds = {kind for kind, _ in symbols}
-        weight = sum(w for kind, w in symbols if kind == "insult" or kind == "threat" and "target" in kinds)
-        for kind in kinds & FACTORS.keys():
-            weight *= FACTORS[kind]
-        return weight
+        return (INSULT, weight) if weight else PLAIN
+
+    def read(self, text: str) -> list[tuple[str, float]]:
+        """The symbols of a text's words."""
+        if len(self.symbols) > 200_000:
+            self.symbols.clear()
+        symbols, words = self.symbols, WORDS.findall(text)
+        for word in words:
+            if word not in symbols:
+                symbols[word] = self.symbol(word)
+        return [symbols[word] for word in words]
 
     def features(self, text: str | None) -> tuple[float, float]:
         """The summed weight of all matched clauses (log scale), and the largest."""
         text = (text or "").lower()
-        if not any(kind in ("insult", "threat") for kind, _ in self.symbols(text)):
+        if not any(kind in HARSH for kind, _ in self.read(text)):
             return 0.0, 0.0
-        found = [self.clause_weight(self.symbols(clause)) for clause in CLAUSE_END.split(text)]
-        return math.log1p(sum(found)), max(found)
+        clauses = map(self.read, CLAUSE_END.split(text))
+        found = [GRAMMAR.weight(c) for c in clauses if any(kind in HARSH for kind, _ in c)]
+        return math.log1p(sum(found)), max(found, default=0.0)
 
     def score(self, text: str | None) -> float:
         bias, *weights = self.weights
@@ -136,7 +124,6 @@ def learn_stems(sample: DataFrame, min_docs: int = 5, least_share: float = 0.9)
         counted.select(F.explode(stems).alias("stem"), "toxic", "clean").where(F.col("stem").isNotNull())
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= min_docs) & (share >= least_share))
-        .orderBy(F.desc(F.col("toxic") - 9 * F.col("clean")), "stem").limit(MAX_STEMS)
     )
     odds = {r["stem"]: math.log((r["toxic"] + 0.5) / (r["clean"] + 0.5)) for r in best.collect()}
     top = max(odds.values(), default=1.0)
@@ -167,10 +154,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     return ToxicityModel(model.stems, fit_logistic(x, np.array([r["toxic"] for r in rows], float)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, carried: str = "doc_id") -> DataFrame:
-    """Per row of `docs`: the column `carried` and the score, from 0 to 1."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(doc_id, score) per row of `docs`; scores are from 0 to 1."""
     return add_columns(
-        docs.select(carried, "text"), [carried], ["text"],
+        docs.select("doc_id", "text"), ["doc_id"], ["text"],
         lambda rows: ((model.score(text),) for (text,) in rows), "score double",
     )
 
@@ -183,5 +170,10 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The documents, all columns kept, whose score is below the threshold."""
-    packed = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return score_toxicity(packed, model, "row").where(F.col("score") < threshold).select("row.*")
+    scored = add_columns(
+        keyed_rows(docs).select("row", "text"), ["row", "text"], ["text"],
+        lambda rows: ((model.score(text),) for (text,) in rows), "score double",
+    )
+    return scored.where(F.col("score") < threshold).select(
+        *[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    )
