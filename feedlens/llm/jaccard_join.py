@@ -13,8 +13,9 @@ can be that similar, so the join works on a prefix of each set:
 4. Each candidate pair is verified once, on the full sets.
 
 A group of n near copies would give n * n / 2 pairs. So candidates are made in
-two rounds. First, the documents of an n-gram are only paired with the first of
-them. Then the groups found so far are known, and pairs are made between
+two rounds. First, the documents of an n-gram are only paired with the one that has
+the fewest rarer n-grams: changes add rare ones, so this is most likely the one that
+the others were copied from. Then the groups found so far are known, and pairs are made between
 different groups only, without those of the first round. No link between different
 groups is lost, and all links within a group lead to the same result.
 
@@ -28,7 +29,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.bucket_counts import count_buckets
@@ -36,9 +37,9 @@ from feedlens.llm.common import add_columns, stored
 from feedlens.llm.components import connected_components
 from feedlens.llm.shingles import run_hashes, word_hashes
 
-#: N-grams are counted in 2^17 to 2^22 counters, more of them in a larger corpus:
+#: N-grams are counted in 2^17 to 2^20 counters, more of them in a larger corpus:
 #: one for about 64 n-grams. The counts decide the order, and so the cost, only.
-COUNT_BITS = range(17, 23)
+COUNT_BITS = range(17, 21)
 BYTES_PER_COUNTER = 400
 RANGES = 16
 
@@ -142,7 +143,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     shared = entry.groupBy("gram").count().where("count > 1").select("gram")
     entry = stored(entry.join(shared, "gram"), "shared-ngrams")
 
-    leader = entry.groupBy("gram").agg(F.min(F.struct("doc_id", "size", "pos")).alias("l"))
+    leader = entry.groupBy("gram").agg(F.min(F.struct("pos", "doc_id", "size")).alias("l"))
     star = (
         entry.join(leader, "gram")
         .where((F.col("doc_id") != F.col("l.doc_id")) & _possible(percent, F.col("size"), F.col("pos"), F.col("l.size"), F.col("l.pos")))
@@ -154,18 +155,20 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     group = connected_components(links).withColumnRenamed("node", "doc_id")
     known = entry.join(group, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     main = known.groupBy("gram").agg(
-        F.min(F.struct("doc_id", "component"))["component"].alias("main"),
+        F.min(F.struct("pos", "doc_id", "component"))["component"].alias("main"),
         F.min("component").alias("low"), F.max("component").alias("high"),
     ).where("low < high").select("gram", "main")
-    mixed = known.join(main, "gram")
+    # Similar documents share many n-grams. They are paired at the first of a run that both have.
+    before = F.lag("gram").over(Window.partitionBy("doc_id").orderBy("pos"))
+    mixed = stored(known.join(main, "gram").withColumn("before", before), "mixed-ngrams")
     outside = mixed.where("component != main").drop("main")
-    other = mixed.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "pos", "component", "main")])
+    other = mixed.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "pos", "component", "main", "before")])
     # A pair of two documents outside the main group appears from both sides; one is enough.
     once = (F.col("other_component") == F.col("other_main")) | (F.col("doc_id") < F.col("other_doc_id"))
     between = (
         outside.join(other, "gram")
         .where(
-            (F.col("component") != F.col("other_component")) & once
+            (F.col("component") != F.col("other_component")) & once & ~F.coalesce(F.col("before") == F.col("other_before"), F.lit(False))
             & _possible(percent, F.col("size"), F.col("pos"), F.col("other_size"), F.col("other_pos"))
         )
         .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()

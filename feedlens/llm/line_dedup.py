@@ -43,7 +43,7 @@ def common_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Dat
         keys.select("h", "g", "doc_id").distinct()
         .groupBy("h", "g").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
         .where(F.col("docs") >= min_docs)
-        .select("h", "g", "first")
+        .select("h", "g", "first").hint("rebalance")
     )
     return (
         keys.join(common, ["h", "g"])
