@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import action_count, ctr, day, percent_text
@@ -23,9 +23,13 @@ def kpi_window(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Daily dau, likes, views and ctr for as_of - days .. as_of - 1."""
     end = as_date(as_of) - dt.timedelta(days=1)
     start = as_date(as_of) - dt.timedelta(days=days)
+    return daily_kpis(restrict_days(feed, start, end))
+
+
+def daily_kpis(feed: DataFrame) -> DataFrame:
+    """dau, likes, views and ctr of every day with feed rows."""
     return (
-        restrict_days(feed, start, end)
-        .groupBy(day("time").alias("date"))
+        feed.groupBy(day("time").alias("date"))
         .agg(
             F.count_distinct("user_id").alias("dau"),
             action_count("like").alias("likes"),
@@ -88,6 +92,32 @@ def kpi_report(kpis: DataFrame) -> DataFrame:
     )
 
 
+def _median(values: Column) -> Column:
+    """The median of a short array, null if it is empty."""
+    ordered, n = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def kpi_alerts(feed: DataFrame, weeks: int = 8, least: int = 4, width: float = 5.0) -> DataFrame:
+    """Days on which a metric leaves its usual range for that weekday.
+
+    The range is the median of the same weekday in the `weeks` before, plus and
+    minus `width` times the median distance from it. At least `least` values are
+    needed. Only daily totals are compared, so no day but its own changes with the log's size.
+    """
+    series = kpi_series(daily_kpis(feed)).select("date", "metric", "value", F.datediff("date", F.lit("1970-01-01")).alias("day"))
+    weekday = Window.partitionBy("metric", F.col("day") % 7).orderBy("day").rangeBetween(-7 * weeks, -1)
+    return (
+        series.withColumn("earlier", F.collect_list("value").over(weekday))
+        .where(F.size("earlier") >= least)
+        .withColumn("centre", _median(F.col("earlier")))
+        .withColumn("spread", _median(F.transform("earlier", lambda x: F.abs(x - F.col("centre")))))
+        .withColumns({"low": F.col("centre") - width * F.col("spread"), "high": F.col("centre") + width * F.col("spread")})
+        .where((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")))
+        .select("date", "metric", "value", "low", "high")
+    )
+
+
 # Reference SQL (DuckDB dialect); {first} = as_of - 7 and {last} = as_of - 1,
 # as SQL date expressions.
 
@@ -139,3 +169,23 @@ SELECT l.date AS report_date,
 FROM latest l, series s
 """
 )
+
+KPI_ALERTS_SQL = """
+WITH days AS (
+  SELECT CAST(time AS DATE) AS date, count(DISTINCT user_id) AS dau,
+         count(*) FILTER (action = 'like') AS likes, count(*) FILTER (action = 'view') AS views
+  FROM feed_actions GROUP BY 1),
+series AS (
+  SELECT date, 'dau' AS metric, CAST(dau AS DOUBLE) AS value FROM days
+  UNION ALL SELECT date, 'likes', likes FROM days UNION ALL SELECT date, 'views', views FROM days
+  UNION ALL SELECT date, 'ctr', likes / nullif(views, 0) FROM days),
+earlier AS (
+  SELECT s.date, s.metric, s.value, e.value AS before, median(e.value) OVER (PARTITION BY s.date, s.metric) AS centre
+  FROM series s JOIN series e ON e.metric = s.metric AND e.value IS NOT NULL
+    AND s.date - e.date BETWEEN 7 AND 56 AND (s.date - e.date) % 7 = 0),
+ranges AS (
+  SELECT date, metric, value, centre, median(abs(before - centre)) AS spread
+  FROM earlier GROUP BY ALL HAVING count(*) >= 4)
+SELECT date, metric, value, centre - 5 * spread AS low, centre + 5 * spread AS high
+FROM ranges WHERE value < centre - 5 * spread OR value > centre + 5 * spread
+"""

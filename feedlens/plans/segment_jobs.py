@@ -112,15 +112,11 @@ def segment_backfill(
     """Load the segment summary of every day in [first, last].
 
     Pending days are summarised `days_per_job` at a time in one pass over
-    the logs (grouping by day).  Each day is then replaced and recorded by
-    itself.  A job stopped anywhere and started again redoes no recorded day,
-    and no day is ever stored twice.
+    the logs (grouping by day).  Their folders are replaced one by one, and
+    the finished days are then recorded.  A job stopped anywhere and started again
+    redoes no recorded day, and no day is ever stored twice.
     Returns the table's rows for the range.
     """
-    def record(day: dt.date) -> None:
-        row = spark.createDataFrame([(day,)], "event_date date").coalesce(1)
-        row.write.mode("overwrite").parquet(f"{progress_path}/day={day.isoformat()}")
-
     lo, hi = as_date(first), as_date(last)
     create_summary_table(spark, table, location)
     done = completed_days(spark, progress_path)
@@ -130,5 +126,7 @@ def segment_backfill(
         fresh = segment_summary_range(feed, messages, chunk[0], chunk[-1]).where(
             F.col("event_date").isin(chunk)
         )
-        replace_days(spark, _fresh(spark, fresh), table, chunk, record)
+        replace_days(spark, _fresh(spark, fresh), table, chunk)
+        finished = spark.createDataFrame([(d,) for d in chunk], "event_date date")
+        finished.coalesce(1).write.mode("append").parquet(progress_path)
     return read_summary(spark, table).where(F.col("event_date").between(F.lit(lo), F.lit(hi)))

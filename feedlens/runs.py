@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import as_date
-from feedlens.operators import audience, crawl, lifecycle, report, segments, team_games
+from feedlens.operators import audience, crawl, lifecycle, report, segments, team_games, visits
 from feedlens.plans import event_log_load as log_load
 from feedlens.plans import report_jobs, segment_jobs
 from feedlens.plans.workspace import scratch_folder
@@ -467,3 +467,19 @@ def rolling_team_predictors(spark: SparkSession, root: str) -> DataFrame:
 
 def predictor_selection(spark: SparkSession, root: str, cutoff=team_games.SELECTION_CUTOFF) -> DataFrame:
     return team_games.predictor_selection(boxscore_team_games(spark, root), cutoff)
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return visits.user_sessions(_feed(spark, root), _msgs(spark, root))
+
+
+def view_to_like_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return visits.view_to_like_funnel(_feed(spark, root))
+
+
+def message_source_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return visits.message_source_attribution(_msgs(spark, root), _feed(spark, root))
+
+
+def kpi_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return report.kpi_alerts(_feed(spark, root))

@@ -9,8 +9,7 @@ insert, so a frame whose columns come in another order cannot swap values.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from feedlens.plans.workspace import path_exists
 from feedlens.schemas import MEASURES, SEGMENT_COLUMNS
 
+WRITERS = 16
 SUMMARY_DDL = (
     "event_date DATE, dimension STRING, dimension_value STRING, "
     + ", ".join(f"{m} BIGINT" for m in MEASURES)
@@ -56,35 +56,30 @@ def _location(spark: SparkSession, table: str) -> str:
     return described.where("col_name = 'Location'").first()["data_type"].rstrip("/")
 
 
-def replace_day(spark: SparkSession, df: DataFrame, table: str, day: dt.date) -> None:
-    """Make the table's rows for one day exactly those of `df` for that day.
-
-    Only the day's own folder is written, so loads of other days can run at
-    the same time, in this session or another.
-    """
-    folder = f"{_location(spark, table)}/event_date={day.isoformat()}"
-    rows = _by_name(spark, df.where(F.col("event_date") == F.lit(day)), table).drop("event_date")
-    # A day has one row per segment: a single small file.
-    rows.coalesce(1).write.mode("overwrite").parquet(folder)
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (event_date = DATE'{day.isoformat()}')")
-
-
-def replace_days(
-    spark: SparkSession, df: DataFrame, table: str, days: Iterable[dt.date],
-    finished: Callable[[dt.date], None] = lambda day: None, parallel_days: int = 8,
-) -> None:
+def replace_days(spark: SparkSession, df: DataFrame, table: str, days: Iterable[dt.date]) -> None:
     """Replace each of `days` by the rows of `df` for it; a day without rows
     becomes empty. Other days are not touched, and a rerun changes nothing.
 
-    `finished` is called with each day once its rows are stored. `df` should be
-    materialised (a checkpoint or a written table), as each day reads it.
+    All rows are written beside the table by one job, which then puts each day's
+    folder into place by itself: a reader never waits for a day to be computed, and
+    loads of other days can run at the same time. `df` should be materialised (a
+    checkpoint or a written table), as it is read twice.
     """
-    def load(day: dt.date) -> None:
-        replace_day(spark, df, table, day)
-        finished(day)
-
-    with ThreadPoolExecutor(parallel_days) as pool:
-        list(pool.map(load, sorted(set(days))))
+    days = sorted(set(days))
+    location = _location(spark, table)
+    rows = _by_name(spark, df.where(F.col("event_date").isin(days)), table)
+    loaded = {r[0] for r in rows.select("event_date").distinct().collect()}
+    cleared = [d for d in days if d not in loaded and path_exists(spark, f"{location}/event_date={d.isoformat()}")]
+    for d in cleared:
+        rows.drop("event_date").limit(0).write.mode("overwrite").parquet(f"{location}/event_date={d.isoformat()}")
+    if loaded:
+        # A day has one row per segment: a single small file, written by one of a few tasks.
+        (
+            rows.repartition(min(len(loaded), WRITERS), "event_date").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(location)
+        )
+        parts = " ".join(f"PARTITION (event_date = DATE'{d.isoformat()}')" for d in sorted(loaded))
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
     spark.catalog.refreshTable(table)
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from feedlens import runs
-from feedlens.operators import audience, crawl, lifecycle, report, segments
+from feedlens.operators import audience, crawl, lifecycle, report, segments, visits
 from feedlens.plans import event_log_load
 from tests.compare import compare, duck
 
@@ -51,6 +51,10 @@ CASES = [
     ("kpi_digest", runs.kpi_digest, report.KPI_DIGEST_SQL.format(**KPI), False),
     ("kpi_series", runs.kpi_series, report.KPI_SERIES_SQL.format(**KPI), False),
     ("daily_kpi_report", runs.daily_kpi_report, report.KPI_REPORT_SQL.format(**KPI), False),
+    ("kpi_alerts", runs.kpi_alerts, report.KPI_ALERTS_SQL, False),
+    ("user_sessions", runs.user_sessions, visits.USER_SESSIONS_SQL, False),
+    ("view_to_like_funnel", runs.view_to_like_funnel, visits.VIEW_TO_LIKE_FUNNEL_SQL, False),
+    ("message_source_attribution", runs.message_source_attribution, visits.MESSAGE_SOURCE_ATTRIBUTION_SQL, False),
     ("segment_summary", runs.segment_summary, segments.SEGMENT_SUMMARY_SQL.format(**DAY), False),
     ("user_feed_activity", runs.user_feed_activity, segments.USER_FEED_ACTIVITY_SQL.format(**DAY), False),
     ("user_message_activity", runs.user_message_activity, segments.USER_MESSAGE_ACTIVITY_SQL.format(**DAY), False),
