@@ -40,6 +40,15 @@ def on_day(ts: str | Column, d: dt.date | str) -> Column:
     return on_days(ts, d, d)
 
 
+def runs_of_events(ts: str, silence: str) -> Column:
+    """A window per run of events that lie less than `silence` apart.
+
+    Spark's session windows still join events exactly as far apart as their gap,
+    so the gap is a microsecond shorter.
+    """
+    return F.session_window(ts, f"{silence} -1 microseconds")
+
+
 def up_to_day(ts: str | Column, last: dt.date | str) -> Column:
     """True when the timestamp's calendar day is on or before `last`."""
     c = F.col(ts) if isinstance(ts, str) else ts

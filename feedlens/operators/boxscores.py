@@ -47,14 +47,12 @@ def unescape_basic(c: F.Column) -> F.Column:
 def box_score_games(store: DataFrame) -> DataFrame:
     """One row per stored box score with a readable title and line score:
     game_id, league, game_date, away_team, home_team, away_points,
-    home_points, home_win."""
+    home_points, home_win. Stored copies are dropped after parsing."""
     pages = (
-        store.where((F.col("kind") == "scores") & (F.length("html") > 0))
-        .dropDuplicates(["kind", "file_name"])
-        .select("file_name", "html")
+        store.where((F.col("kind") == "scores") & (F.length("html") > 0)).select("file_name", "html")
     )
     periods = F.transform(
-        F.split(F.trim(F.regexp_extract("html", LINESCORE, 1)), r"\s+"), lambda x: x.cast("int")
+        F.split(F.trim(F.regexp_extract("html", LINESCORE, 1)), r"\s+"), lambda x: x.try_cast("int")
     )
     half = (F.size("periods") / 2).cast("int")
     away_pts = F.aggregate(F.slice("periods", 1, half), F.lit(0), lambda acc, x: acc + x)
@@ -72,7 +70,7 @@ def box_score_games(store: DataFrame) -> DataFrame:
         & (F.size("periods") >= 2)
         & (F.size("periods") % 2 == 0)
         & F.forall("periods", lambda x: x.isNotNull())
-    )
+    ).dropDuplicates(["game_id"])
     return games.select(
         "game_id",
         "league",

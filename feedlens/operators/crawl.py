@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import html_links, url_file_name
 from feedlens.functions.html_links import scan_anchors
+from feedlens.plans.workspace import written
 
 # The parser helper travels to the Python workers inside the pickled task, so
 # executors need no installed copy of this package.
@@ -141,16 +142,14 @@ def schedule_links(
     last: int | None = None,
     tag: str = "div",
     css_class: str = "filter",
-    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Month schedule links on season index pages, made absolute.
 
     Only pages whose URL is a season index page (optionally of seasons
-    first..last) are parsed; the URL test runs before the Python step.
-    `resolved` may pass already resolved (url, html) pages.
+    first..last) are parsed; the URL test runs before the log is resolved.
     """
     pattern = season_index_pattern(base)
-    pages = (resolved if resolved is not None else resolved_pages(fetched)).where(F.col("url").rlike(pattern))
+    pages = resolved_pages(fetched).where(F.col("url").rlike(pattern))
     if first is not None or last is not None:
         season = F.regexp_extract("url", pattern, 2).cast("int")
         lo = first if first is not None else -(10**9)
@@ -208,16 +207,14 @@ def boxscore_links(
 ) -> DataFrame:
     """Box-score links on the selected stored schedule pages, made absolute.
 
-    Stored copies share (kind, file_name), so de-duplicating on that key
-    gives the distinct pages without hashing whole page texts.
+    Stored copies share their file name. They are dropped after parsing, so links
+    are shuffled and no page text is.
     """
-    pages = (
-        select_standings_pages(store, years)
-        .dropDuplicates(["kind", "file_name"])
-        .select(F.col("url").alias("page_url"), "html")
-    )
-    anchors = page_anchors(pages).where(contains_all("href", needles))
-    return _absolute(anchors, base)
+    named = F.concat_ws("\n", "file_name", "url")
+    pages = select_standings_pages(store, years).select(named.alias("page_url"), "html")
+    anchors = page_anchors(pages).where(contains_all("href", needles)).withColumn("page", F.split("page_url", "\n", 2))
+    once = anchors.withColumn("file", F.col("page")[0]).dropDuplicates(["file", "pos"])
+    return _absolute(once.withColumn("page_url", F.get("page", F.lit(1))), base)
 
 
 def _frontier(links: DataFrame, store: DataFrame) -> DataFrame:
@@ -281,11 +278,16 @@ def crawl_progress(store: DataFrame) -> DataFrame:
     return store.groupBy("kind").agg(F.count_distinct("file_name").alias("pages"))
 
 
-def _store_new(candidates: DataFrame, kind: str, resolved: DataFrame) -> DataFrame:
-    """Attach the fetched page to each chosen URL; URLs without a page drop out."""
-    return candidates.join(resolved, "url").select(
-        F.lit(kind).alias("kind"), "file_name", "url", "html"
-    )
+def _pages_of(wanted: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The rows of `wanted` with the html of their url's latest successful fetch; urls
+    without one drop out.
+
+    Only pages of wanted urls are shuffled: the (small) list of these is written
+    first, and Spark sends it to the log if its size allows.
+    """
+    wanted = written(wanted, "wanted-pages")
+    log = fetched.join(wanted.select("url").distinct(), "url", "left_semi")
+    return wanted.join(resolved_pages(log), "url")
 
 
 def schedule_crawl_step(
@@ -294,17 +296,12 @@ def schedule_crawl_step(
     base: str = BASE_URL,
     first: int = FIRST_SEASON,
     last: int = LAST_SEASON,
-    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """New 'standings' rows: month schedule pages linked from season index
-    pages of seasons first..last, not stored yet, that were fetched.
-    `resolved` may pass the fetch log already resolved to (url, html)."""
-    resolved = resolved if resolved is not None else resolved_pages(fetched)
-    links = schedule_links(fetched, base, first, last, resolved=resolved).select(
-        F.lit(STANDINGS).alias("kind"), "file_name", "url"
-    )
+    pages of seasons first..last, not stored yet, that were fetched."""
+    links = schedule_links(fetched, base, first, last).select(F.lit(STANDINGS).alias("kind"), "file_name", "url")
     candidates = _frontier(links, store.where(F.col("kind") == STANDINGS))
-    return _store_new(candidates, STANDINGS, resolved)
+    return _pages_of(candidates, fetched).select("kind", "file_name", "url", "html")
 
 
 def boxscore_crawl_step(
@@ -313,15 +310,32 @@ def boxscore_crawl_step(
     base: str = BASE_URL,
     years: Iterable[int] = DEFAULT_YEARS,
     needles: Iterable[str] = BOXSCORE_NEEDLES,
-    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """New 'scores' rows: box scores linked from the selected stored schedule
-    pages, not stored yet, that were fetched successfully.  `resolved` may
-    pass the fetch log already resolved to (url, html)."""
-    resolved = resolved if resolved is not None else resolved_pages(fetched)
+    pages, not stored yet, that were fetched successfully."""
     links = boxscore_links(store, base, years, needles).select(F.lit(SCORES).alias("kind"), "file_name", "url")
     candidates = _frontier(links, store.where(F.col("kind") == SCORES))
-    return _store_new(candidates, SCORES, resolved)
+    return _pages_of(candidates, fetched).select("kind", "file_name", "url", "html")
+
+
+def page_store_repair(store: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The store with each file once. Files that a failed fetch left empty get their
+    url's latest fetched page, and go if there is none, so that a crawl fetches
+    them again: it never fetches a stored file.
+
+    Only the text of files stored several times is shuffled, and that of pages
+    that fill an empty file.
+    """
+    key = ["kind", "file_name"]
+    full = store.where(F.length("html") > 0)
+    repeated = written(full.groupBy(*key).count().where("count > 1").select(*key), "repeated-files")
+    empty = store.where((F.length("html") == 0) & F.col("url").isNotNull()).select(*key, "url").distinct()
+    return (
+        full.join(repeated, key, "left_anti")
+        .unionByName(full.join(repeated, key, "left_semi").dropDuplicates(key))
+        .unionByName(_pages_of(empty, fetched))
+        .select(*key, "url", "html")
+    )
 
 
 # Reference SQL (DuckDB dialect) for the jobs that need no HTML parsing.
@@ -362,3 +376,13 @@ WHERE kind = 'standings' AND contains(file_name, '.html')
 CRAWL_PROGRESS_SQL = """
 SELECT kind, count(DISTINCT file_name) AS pages FROM page_store GROUP BY kind
 """
+
+PAGE_STORE_REPAIR_SQL = """
+WITH stored AS (SELECT DISTINCT kind, file_name, url, html FROM page_store),
+good AS (
+  SELECT url, arg_max(html, (fetched_at, fetch_id)) AS html FROM fetched_pages
+  WHERE status = 200 AND length(html) > 0 GROUP BY url)
+SELECT s.kind, s.file_name, s.url, CASE WHEN s.html = '' THEN g.html ELSE s.html END AS html
+FROM stored s LEFT JOIN good g ON g.url = s.url
+WHERE s.html <> '' OR g.html IS NOT NULL
+"""

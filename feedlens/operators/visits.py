@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import action_count, day
+from feedlens.functions.dates import runs_of_events
 
 IDLE = "30 minutes"
 
@@ -18,7 +19,7 @@ def user_sessions(feed: DataFrame, messages: DataFrame, idle: str = IDLE) -> Dat
         messages.select("user_id", "time", F.lit(None).cast("string").alias("action"), "receiver_id")
     )
     return (
-        events.groupBy("user_id", F.session_window("time", idle))
+        events.groupBy("user_id", runs_of_events("time", idle))
         .agg(
             F.min("time").alias("started_at"), F.max("time").alias("ended_at"),
             action_count("view").alias("views"), action_count("like").alias("likes"),

@@ -28,10 +28,9 @@ from feedlens.operators.crawl import (
     FIRST_SEASON,
     LAST_SEASON,
     boxscore_crawl_step,
-    resolved_pages,
+    page_store_repair,
     schedule_crawl_step,
 )
-from feedlens.plans.workspace import ensure_checkpoint_dir
 from feedlens.schemas import PAGE_STORE
 
 STORE_COLUMNS = [f.name for f in PAGE_STORE.fields]
@@ -62,11 +61,10 @@ def run_schedule_step(
     first: int = FIRST_SEASON,
     last: int = LAST_SEASON,
     batch: str | None = None,
-    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Store each newly found, successfully fetched schedule page; return them."""
     rows = schedule_crawl_step(
-        fetched, read_store(spark, store_root).select(*STORE_COLUMNS), base, first, last, resolved
+        fetched, read_store(spark, store_root).select(*STORE_COLUMNS), base, first, last
     )
     return append_batch(spark, rows, store_root, batch or new_batch_id("schedule"))
 
@@ -79,11 +77,10 @@ def run_boxscore_step(
     years: Iterable[int] = DEFAULT_YEARS,
     needles: Iterable[str] = BOXSCORE_NEEDLES,
     batch: str | None = None,
-    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Store each newly linked, successfully fetched box score; return them."""
     rows = boxscore_crawl_step(
-        fetched, read_store(spark, store_root).select(*STORE_COLUMNS), base, years, needles, resolved
+        fetched, read_store(spark, store_root).select(*STORE_COLUMNS), base, years, needles
     )
     return append_batch(spark, rows, store_root, batch or new_batch_id("scores"))
 
@@ -100,23 +97,19 @@ def crawl_until_done(
 ) -> DataFrame:
     """Alternate the schedule and box-score steps until a round stores nothing.
 
-    The fetch log is resolved to one usable page per URL once and that
-    (much smaller) table is checkpointed, since every round reads it; the
-    raw log with all its attempts is not copied.  Each round's rows are
-    committed to the store before the next round reads it, so a restarted
+    A round reads the log's index pages and the pages that it stores; the log is
+    never copied or shuffled as a whole.  Each round's rows are committed to the store before the next round reads it, so a restarted
     crawl resumes from what is stored.  The crawl ends by itself: every round
     but the last stores pages of a finite log.  Returns every row it added.
     """
-    ensure_checkpoint_dir(spark)
-    resolved = resolved_pages(fetched).checkpoint()
     years = list(years)
     run = uuid.uuid4().hex[:12]
     for n in itertools.count():
         added = run_schedule_step(
-            spark, fetched, store_root, base, first, last, f"crawl-{run}-{n:04d}-a", resolved
+            spark, fetched, store_root, base, first, last, f"crawl-{run}-{n:04d}-a"
         ).count()
         added += run_boxscore_step(
-            spark, fetched, store_root, base, years, needles, f"crawl-{run}-{n:04d}-b", resolved
+            spark, fetched, store_root, base, years, needles, f"crawl-{run}-{n:04d}-b"
         ).count()
         if added == 0:
             break
@@ -125,3 +118,8 @@ def crawl_until_done(
         .where(F.col("batch").startswith(f"crawl-{run}-"))
         .select(*STORE_COLUMNS)
     )
+
+
+def repair_page_store(spark: SparkSession, store: DataFrame, fetched: DataFrame, target: str) -> DataFrame:
+    """Write the repaired store as the first batch of a new one, and return it as stored."""
+    return append_batch(spark, page_store_repair(store, fetched), target, new_batch_id("repaired"))

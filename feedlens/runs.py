@@ -19,23 +19,31 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import as_date
-from feedlens.operators import audience, crawl, lifecycle, report, segments, team_games, visits
+from feedlens.operators import audience, churn, crawl, lifecycle, report, segments, team_games, team_ratings, visits
 from feedlens.plans import event_log_load as log_load
-from feedlens.plans import report_jobs, segment_jobs
+from feedlens.plans import crawl_jobs, report_jobs, segment_jobs
 from feedlens.plans.workspace import scratch_folder
 from feedlens.sources import tables
 from feedlens.streaming import jobs as streams
+from feedlens.streaming import lapses
 
 COHORT_AGE_DAYS = 28
 
 
+def event_day(log: DataFrame) -> Column:
+    """The day of a log's rows. A log stored in folders by `event_date` has it in
+    their names, so that no column has to be read."""
+    return F.col("event_date").cast("date") if "event_date" in log.columns else F.to_date("time")
+
+
 def default_as_of(spark: SparkSession, root: str) -> dt.date:
     """The day after the latest day with a feed event."""
-    latest = tables.feed_actions(spark, root).agg(F.max(F.to_date("time"))).first()[0]
+    feed = tables.feed_actions(spark, root)
+    latest = feed.agg(F.max(event_day(feed))).first()[0]
     if latest is None:
         return dt.date.today()
     return latest + dt.timedelta(days=1)
@@ -268,9 +276,8 @@ def history_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
 
 
 def log_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
-    days = _feed(spark, root).select(F.to_date("time").alias("d")).unionByName(
-        _msgs(spark, root).select(F.to_date("time").alias("d"))
-    )
+    feed, sent = _feed(spark, root), _msgs(spark, root)
+    days = feed.select(event_day(feed).alias("d")).unionByName(sent.select(event_day(sent).alias("d")))
     row = days.agg(F.min("d"), F.max("d")).first()
     return row[0], row[1]
 
@@ -483,3 +490,22 @@ def message_source_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_alerts(spark: SparkSession, root: str) -> DataFrame:
     return report.kpi_alerts(_feed(spark, root))
+
+
+def page_store_repair(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    target = target or scratch_folder(spark, "repaired_store")
+    return crawl_jobs.repair_page_store(spark, _store(spark, root), _fetched(spark, root), target)
+
+
+def stream_lapsed_users(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    output = output or scratch_folder(spark, "stream_lapses")
+    _await(lapses.stream_lapsed_users(spark, table_glob(root, "feed_actions"), output, f"{output}/_checkpoint"))
+    return lapses.lapsed_users(spark, output)
+
+
+def team_season_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return team_ratings.team_season_ratings(boxscore_team_games(spark, root))
+
+
+def churn_forecast(spark: SparkSession, root: str, week=dt.date(2024, 5, 13)) -> DataFrame:
+    return churn.churn_forecast(_feed(spark, root), week)

@@ -1,4 +1,5 @@
-"""Scans of a folder of saved page files: `<root>/<kind>/<file_name>`.
+"""Scans of a folder of saved page files: `<root>/<kind>/<file_name>`, or with
+subfolders between these, which keep large folders quick to list.
 
 `html_file_scan` reads each non-empty file whole (one row per file, line
 breaks kept), skipping names that start with '.' or '_' as Spark's file
@@ -15,48 +16,58 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.plans.workspace import written
 
-def _kind_and_name(path: F.Column) -> list[F.Column]:
-    parts = F.split(path, "/")
-    return [
-        F.element_at(parts, -2).alias("kind"),
-        F.element_at(parts, -1).alias("file_name"),
-    ]
+FILES_AT_ONCE = 10_000
+LISTING_TASKS = 1_000
+
+
+def _folder(spark: SparkSession, root: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
 
 
 def html_file_scan(spark: SparkSession, root: str) -> DataFrame:
-    """(kind, file_name, html) for every non-empty file one level below root."""
-    df = spark.read.text(f"{root}/*", wholetext=True)
+    """(kind, file_name, html) for every non-empty file below the kind folders of `root`."""
+    df = spark.read.option("recursiveFileLookup", True).text(f"{root}/*", wholetext=True)
     # File paths come URI-encoded ('%20', '%3F', '%25'); '+' is literal, so it
     # is protected before percent-decoding.
     path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "\\+", "%2B"))
-    return df.select(*_kind_and_name(path), F.col("value").alias("html"))
+    parts = F.split(F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), "/")
+    depth = _folder(spark, root).toUri().getPath().rstrip("/").count("/") + 1
+    return df.select(F.get(parts, F.lit(depth)).alias("kind"), F.element_at(parts, -1).alias("file_name"), F.col("value").alias("html"))
 
 
 def page_file_listing(spark: SparkSession, root: str) -> DataFrame:
-    """(kind, file_name, length) of every file one level below root, empty
-    files included.
+    """(kind, file_name, length) of every file below the kind folders of `root`,
+    empty files included. No file is opened.
 
-    The driver lists the kind folders; tasks list the files in them, a folder
-    each. No file is opened.
+    A large folder is best split into subfolders, whose names do not matter. The driver
+    lists the kinds; tasks list the files and subfolders of each kind, and then of
+    each subfolder, so no task holds more than one folder's names.
     """
-    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    base = _folder(spark, root)
     store = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    kinds = [(f.getPath().getName(),) for f in store.listStatus(base) if f.isDirectory()]
-    folders = spark.createDataFrame(kinds, "kind string").where(~F.col("kind").rlike("^[._]"))
+    kinds = [(name, name) for f in store.listStatus(base) if f.isDirectory() and (name := f.getPath().getName())[0] not in "._"]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, folder = FileSystem.from_uri(root)
+        fs, top = FileSystem.from_uri(root)
         for batch in batches:
-            for kind in batch.column("kind").to_pylist():
-                files = [f for f in fs.get_file_info(FileSelector(f"{folder}/{kind}")) if f.is_file]
-                yield pa.RecordBatch.from_pydict(
-                    {"kind": [kind] * len(files), "file_name": [f.base_name for f in files], "length": [f.size for f in files]},
-                    pa.schema([("kind", pa.string()), ("file_name", pa.string()), ("length", pa.int64())]),
-                )
-
-    return (
-        folders.repartition(max(1, len(kinds)), "kind")
-        .mapInArrow(listed, "kind string, file_name string, length bigint")
-        .where(~F.col("file_name").rlike("^[._]"))
-    )
+            for kind, folder in zip(batch.column("kind").to_pylist(), batch.column("folder").to_pylist()):
+                found = fs.get_file_info(FileSelector(f"{top}/{folder}"))
+                for i in range(0, len(found), FILES_AT_ONCE):
+                    part = found[i : i + FILES_AT_ONCE]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([kind] * len(part)), pa.array([f.base_name for f in part]),
+                        pa.array([f.size if f.is_file else None for f in part], pa.int64()),
+                        pa.array([None if f.is_file else f"{folder}/{f.base_name}" for f in part], pa.string()),
+                    ], ["kind", "file_name", "length", "folder"])
+
+    def entries(folders: DataFrame) -> DataFrame:
+        found = folders.mapInArrow(listed, "kind string, file_name string, length bigint, folder string")
+        return found.where(~F.col("file_name").rlike("^[._]"))
+
+    first = entries(spark.createDataFrame(kinds, "kind string, folder string").repartition(max(1, len(kinds)), "folder"))
+    below = written(first, "folders")
+    tasks = max(1, min(below.where("folder is not null").count(), LISTING_TASKS))
+    deeper = entries(below.where("folder is not null").select("kind", "folder").repartition(tasks, "folder"))
+    return below.unionByName(deeper).where("folder is null").select("kind", "file_name", "length")

@@ -20,11 +20,13 @@ def test_scan_and_listing(spark, scratch):
     write(root, "scores", "empty.html", "")
     write(root, "scores", ".DS_Store", "junk")
     write(root, "scores", "_notes.txt", "junk")
+    write(root, "scores/07", "below.html", "y")
     scan = {(r.kind, r.file_name): r.html for r in files.html_file_scan(spark, root).collect()}
     assert scan == {
         ("standings", "a b+c?d=1&e.html"): "<p>line one</p>\nline two\n",
         ("standings", "p%41q.html"): "x",
         ("scores", "naïve.html"): "Čo ñ",
+        ("scores", "below.html"): "y",
     }
     listing = {(r.kind, r.file_name): r.length for r in files.page_file_listing(spark, root).collect()}
     assert listing == {
@@ -32,4 +34,5 @@ def test_scan_and_listing(spark, scratch):
         ("standings", "p%41q.html"): 1,
         ("scores", "naïve.html"): len("Čo ñ".encode()),
         ("scores", "empty.html"): 0,
+        ("scores", "below.html"): 1,
     }

@@ -3,6 +3,8 @@ top-k and per-day ranking avoid full sorts of their input."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from feedlens.operators import audience, crawl, lifecycle, report, segments
 from feedlens.sources import tables
 
@@ -62,3 +64,25 @@ def test_no_cross_or_nested_loop_joins(spark, sf001):
     for job in jobs:
         p = plan(job(spark, sf001))
         assert "CartesianProduct" not in p and "NestedLoopJoin" not in p, job.__name__
+
+
+def test_page_text_is_shuffled_for_wanted_pages_only(spark, sf001):
+    store, log = tables.page_store(spark, sf001), tables.fetched_pages(spark, sf001)
+    links = plan(crawl.boxscore_links(store))
+    assert "Exchange" in links and "Exchange" not in links[links.index("MapInPandas"):]
+    for step in (crawl.schedule_crawl_step(log, store), crawl.boxscore_crawl_step(log, store)):
+        # Pages meet the list of wanted urls right after their scan.
+        after, pages = plan(step).split("LeftSemi, BuildRight")
+        assert "FileScan parquet [fetch_id" in pages and "FileScan parquet [fetch_id" not in after
+
+
+def test_default_dates_come_from_day_folders(spark, sf001, scratch):
+    from feedlens import runs
+
+    tables.feed_actions(spark, sf001).withColumn("event_date", F.to_date("time")).repartition("event_date").write.partitionBy(
+        "event_date"
+    ).parquet(f"{scratch}/feed_actions.parquet")
+    feed = tables.feed_actions(spark, scratch)
+    assert "ReadSchema: struct<>" in plan(feed.agg(F.max(runs.event_day(feed))))
+    assert runs.default_as_of(spark, scratch) == runs.default_as_of(spark, sf001)
+    assert "PartitionFilters: [isnotnull(event_date" in plan(runs.kpi_window(spark, scratch))

@@ -7,6 +7,7 @@ import pytest
 from feedlens import runs
 from feedlens.operators import audience, crawl, lifecycle, report, segments, visits
 from feedlens.plans import event_log_load
+from feedlens.streaming import lapses
 from tests.compare import compare, duck
 
 FLOW = {"as_of": runs.AS_OF_SQL, "next_monday": runs.NEXT_MONDAY_SQL}
@@ -52,6 +53,8 @@ CASES = [
     ("kpi_series", runs.kpi_series, report.KPI_SERIES_SQL.format(**KPI), False),
     ("daily_kpi_report", runs.daily_kpi_report, report.KPI_REPORT_SQL.format(**KPI), False),
     ("kpi_alerts", runs.kpi_alerts, report.KPI_ALERTS_SQL, False),
+    ("page_store_repair", runs.page_store_repair, crawl.PAGE_STORE_REPAIR_SQL, False),
+    ("stream_lapsed_users", runs.stream_lapsed_users, lapses.LAPSED_USERS_SQL, False),
     ("user_sessions", runs.user_sessions, visits.USER_SESSIONS_SQL, False),
     ("view_to_like_funnel", runs.view_to_like_funnel, visits.VIEW_TO_LIKE_FUNNEL_SQL, False),
     ("message_source_attribution", runs.message_source_attribution, visits.MESSAGE_SOURCE_ATTRIBUTION_SQL, False),
