@@ -42,6 +42,7 @@ from feedlens.llm.shingles import run_hashes, word_hashes
 COUNT_BITS = range(17, 21)
 BYTES_PER_COUNTER = 400
 RANGES = 16
+MAP_ROWS = 1 << 17
 
 
 def ngram_set(text: bytes | None, n: int) -> np.ndarray:
@@ -97,6 +98,27 @@ def _possible(percent: int, size: Column, pos: Column, other_size: Column, other
     )
 
 
+def likely_among(text: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+    """The texts of documents on one side of the pairs, and a few others: most texts
+    are in no pair, and need not be shuffled to find that out.
+
+    Ids are looked up in a bitmap of `MAP_ROWS` rows of 64 bits, whatever the number
+    of pairs. The more ids it holds, the more other texts pass.
+    """
+    def place(doc_id: str) -> tuple[Column, Column]:
+        h = F.xxhash64(doc_id)
+        bit = F.shiftrightunsigned(h, 58).cast("int")
+        return F.pmod(h, F.lit(MAP_ROWS)), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+
+    row, bit = place(side)
+    bitmap = pairs.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
+    row, bit = place("doc_id")
+    return (
+        text.withColumn("row", row).join(F.broadcast(bitmap), "row").where(F.col("bits").bitwiseAND(bit) != 0)
+        .select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+    )
+
+
 def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the candidate `pairs` (a, b) that are similar enough."""
     spread = sets.select("doc_id", "size", "spread")
@@ -108,14 +130,9 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent
         .where(apart <= both - 2 * required_overlap(percent, F.col("size_a"), F.col("size_b")))
         .select("a", "b")
     )
-    # The pairs are written first: knowing their size, Spark can send few pairs to
-    # all texts, and only the texts of pairs are shuffled to meet each other.
     near = stored(near, "candidate-pairs")
     text = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    firsts = text.join(near.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts = near.join(text.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        firsts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
-    )
+    texts = near.join(likely_among(text, near, "b"), "b").join(likely_among(text, near, "a"), "a")
 
     def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
         last, grams = None, None
