@@ -42,6 +42,9 @@ from feedlens.llm.shingles import run_hashes, word_hashes
 COUNT_BITS = range(17, 21)
 BYTES_PER_COUNTER = 400
 RANGES = 16
+#: Bits of an n-gram's hash that are left out where it only selects candidates: 48
+#: tell the n-grams of a hundred terabytes apart well enough, and take less room.
+SPARE_BITS = np.uint64(16)
 MAP_ROWS = 1 << 17
 
 
@@ -77,7 +80,7 @@ def prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
             signed = grams.view(np.int64)
             yield (
                 size, int(signed.sum()), int(np.bitwise_xor.reduce(signed)) if size else 0,
-                spread.tolist(), signed[order],
+                spread.tolist(), (grams[order] >> SPARE_BITS).view(np.int64),
             )
 
     return add_columns(
@@ -156,13 +159,16 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     entry = (
         compared.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
         .select("doc_id", "size", F.posexplode("prefix").alias("pos", "gram"))
+        .select("gram", "doc_id", "size", "pos").repartition("gram")
+    )
+    # This one exchange tells which n-grams are shared, and with whom each document is paired first.
+    holders = Window.partitionBy("gram")
+    leader = F.min(F.struct("pos", "doc_id", "size")).over(holders)
+    entry = stored(
+        entry.select("*", leader.alias("l"), F.count("*").over(holders).alias("held")).where("held > 1").drop("held"), "shared-ngrams"
     )
-    shared = entry.groupBy("gram").count().where("count > 1").select("gram")
-    entry = stored(entry.join(shared, "gram"), "shared-ngrams")
-
-    leader = entry.groupBy("gram").agg(F.min(F.struct("pos", "doc_id", "size")).alias("l"))
     star = (
-        entry.join(leader, "gram")
+        entry
         .where((F.col("doc_id") != F.col("l.doc_id")) & _possible(percent, F.col("size"), F.col("pos"), F.col("l.size"), F.col("l.pos")))
         .select(F.col("l.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     )
@@ -170,7 +176,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     links = stored(verified(star, docs, sets, n, percent), "similar-pairs")
 
     group = connected_components(links).withColumnRenamed("node", "doc_id")
-    known = entry.join(group, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    known = entry.drop("l").join(group, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     main = known.groupBy("gram").agg(
         F.min(F.struct("pos", "doc_id", "component"))["component"].alias("main"),
         F.min("component").alias("low"), F.max("component").alias("high"),
