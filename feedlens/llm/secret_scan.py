@@ -31,6 +31,9 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 #: Code points of the first and last character that a token can have, "+" and "z".
 LOW, HIGH = 43, 122
 WIDTH = HIGH - LOW + 1
+#: Matches that are placed together. Each step copies the list so far, so one
+#: list for a whole text would take time that grows with the square of its length.
+BLOCK = 64
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -41,7 +44,8 @@ def bound(value: Column, body) -> Column:
 
 def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Every match from left to right as a struct; its place is the length of
-    all text and matches before it."""
+    all text and matches before it, first within a block of matches, then with
+    the blocks before."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     part = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
 
@@ -52,12 +56,28 @@ def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int, lea
         kept = F.when(F.char_length(m["part"]) >= least, F.array(span)).otherwise(F.array().cast(SPAN))
         return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+
+    def shifted(block: Column, at: Column) -> Column:
+        moved = {"start": lambda s: s["start"] + at, "end": lambda s: s["end"] + at}
+        names = ("start", "rank", "end", "kind", "value")
+        return F.transform(block["spans"], lambda s: F.struct(*[moved.get(n, lambda s, n=n: s[n])(s).alias(n) for n in names]))
+
+    def joined(blocks: Column) -> Column:
+        none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        starts = F.aggregate(blocks, none, lambda state, block: F.struct(
+            (state["at"] + block["at"]).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts")
+        ))["starts"]
+        return F.flatten(F.zip_with(blocks, starts, shifted))
+
     def place(found: Column) -> Column:
         matches = F.arrays_zip(
             F.slice(F.split(text, pattern), 1, F.size(found)).alias("gap"), found.alias("whole"), part.alias("part")
         )
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-        return F.when(F.size(found) > 0, F.aggregate(matches, zero, step)["spans"]).otherwise(F.array().cast(SPAN))
+        blocks = bound(matches, lambda m: F.transform(
+            F.sequence(F.lit(1), F.size(m), F.lit(BLOCK)), lambda first: F.aggregate(F.slice(m, first, BLOCK), zero, step)
+        ))
+        return F.when(F.size(found) > 0, bound(blocks, joined)).otherwise(F.array().cast(SPAN))
 
     return bound(whole, place)
 
