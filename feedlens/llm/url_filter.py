@@ -6,9 +6,11 @@ tokens of an address fetch its candidate rules from that index, and only those
 run their regular expression, so the cost per address does not grow with the
 number of rules.
 
-Rules are configuration: a list given by the caller, at most `MAX_RULES` long,
-that travels to the executors with the tasks. Token counts cover all addresses
-and are pre-aggregated; only the counts of tokens in rules come back.
+Rules are configuration: a list given by the caller that travels to the
+executors with the tasks. A list longer than `BLOCK_RULES` is cut into blocks;
+addresses pass through one index after another and keep the longest rule that
+fits, so no process holds a large index. Token counts cover all addresses and are
+pre-aggregated; only the counts of tokens in rules come back.
 
 A null address, or one without "://", has an empty host and path.
 """
@@ -18,13 +20,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import add_columns, lower_ascii
 
-MAX_RULES = 100_000
+BLOCK_RULES = 100_000
 TOKEN = re.compile(r"[A-Za-z0-9]+")
 
 
@@ -51,6 +54,12 @@ class UrlRule:
         return [m[0] for m in TOKEN.finditer(self.name) if self.anywhere or m.end() < len(self.name)]
 
 
+@lru_cache(maxsize=BLOCK_RULES)
+def compiled(rule: UrlRule) -> re.Pattern:
+    """The rule's expression, compiled when an address first needs it."""
+    return re.compile(rule.pattern, re.S)
+
+
 SECTION_RULES = (
     UrlRule("block", "net/"),
     UrlRule("allow", "example.net/en/"),
@@ -77,10 +86,10 @@ def url_path(url: Column) -> Column:
 
 def token_counts(addresses: DataFrame, rules: Sequence[UrlRule]) -> dict[str, int]:
     """How many addresses have each token that some rule names."""
-    wanted = sorted({t for r in rules for t in r.tokens})
+    wanted = addresses.sparkSession.createDataFrame(sorted({(t,) for r in rules for t in r.tokens}), "token string")
     found = (
         addresses.select(F.explode(F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit("[A-Za-z0-9]+"), F.lit(0)))).alias("token"))
-        .where(F.col("token").isin(wanted))
+        .join(F.broadcast(wanted), "token")
         .groupBy("token").count()
     )
     return {r["token"]: r["count"] for r in found.collect()}
@@ -102,24 +111,29 @@ def judge_urls(
     that fits, and the verdict. Where none fits, an address that any of the
     `fallback` rules fits gets that rule's verdict, and all others are allowed.
     """
-    if len(rules) + len(fallback) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules")
     addresses = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    everything = [*rules, *fallback]
-    index = rule_index(everything, token_counts(addresses, everything))
-    first = frozenset(rules)
-
-    def judge(rows: Iterable[tuple]) -> Iterator[tuple]:
-        compiled = {r: re.compile(r.pattern, re.S) for r in everything}
-        for host, path in rows:
-            address = host + path
-            tokens = {"", *TOKEN.findall(address)}
-            fits = [r for t in tokens for r in index.get(t, ()) if compiled[r].match(address)]
-            own = max((r for r in fits if r in first), key=lambda r: (len(r.name), r.name), default=None)
-            other = max((r for r in fits if r not in first), key=lambda r: (len(r.name), r.name), default=None)
-            chosen = own or other
-            yield own and own.name, chosen.verdict if chosen else "allow"
-
-    return add_columns(
-        addresses, ["page_id", "host", "path"], ["host", "path"], judge, "rule string, verdict string"
-    )
+    everything = [*dict.fromkeys([*rules, *fallback])]
+    counts, first = token_counts(addresses, everything), frozenset(rules)
+    order = lambda fit: (len(fit[0]), fit[0])
+
+    def judge_by(index: dict[str, list[UrlRule]]):
+        def judge(rows: Iterable[tuple]) -> Iterator[tuple]:
+            for host, path, *before in rows:
+                address = host + path
+                fits = [r for t in {"", *TOKEN.findall(address)} for r in index.get(t, ()) if compiled(r).match(address)]
+                own, other = [(before[0], before[1])], [(before[2], before[3])]
+                for r in fits:
+                    (own if r in first else other).append((r.name, r.verdict))
+                best = [max((f for f in found if f[0] is not None), key=order, default=(None, None)) for found in (own, other)]
+                yield *best[0], *best[1]
+
+        return judge
+
+    state = ["rule", "verdict", "other", "other_verdict"]
+    judged = addresses.select("*", *[F.lit(None).cast("string").alias(c) for c in state])
+    for i in range(0, len(everything), BLOCK_RULES):
+        judge = judge_by(rule_index(everything[i : i + BLOCK_RULES], counts))
+        judged = add_columns(
+            judged, ["page_id", "host", "path"], ["host", "path", *state], judge, ", ".join(f"{c} string" for c in state)
+        )
+    return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", "other_verdict", F.lit("allow")).alias("verdict"))
