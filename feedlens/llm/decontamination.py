@@ -185,7 +185,7 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | Non
 
 
 def mark_contamination(
-    docs: DataFrame, carried: str, items: DataFrame, window: int = 10, block_bytes: int = 8_000_000, cut: bool = False
+    docs: DataFrame, carried: str, items: DataFrame, window: int = 10, block_bytes: int = 4_000_000, cut: bool = False
 ) -> DataFrame:
     """Per row of `docs`: the column `carried`, n_words, n_hit (words inside item
     passages), spans (their word ranges), items (ids of the items found) and,

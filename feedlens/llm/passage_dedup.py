@@ -27,7 +27,7 @@ themselves are compared.
 
 Null and empty texts, and texts shorter than `size`, have no repeats. Rows
 that repeat a document id are one document and get the union of its repeats.
-Rows without an id are left out.
+Rows without an id are not compared and keep their whole text.
 """
 
 from __future__ import annotations
@@ -268,7 +268,12 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     found = texts.join(firsts, "doc_id", "left").join(repeated, "doc_id", "left").select(
         "doc_id", "text", F.when(F.col("first") | (length < size), F.col("ranges")).otherwise(whole).alias("ranges")
     )
-    return add_columns(found, ["doc_id"], ["text", "ranges"], cut, "n_bytes bigint, n_spans bigint, kept binary")
+    nameless = docs.where(F.col("doc_id").isNull()).select(
+        F.col("doc_id").cast("bigint"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("kept")
+    )
+    return add_columns(found, ["doc_id"], ["text", "ranges"], cut, "n_bytes bigint, n_spans bigint, kept binary").unionByName(
+        nameless.select("doc_id", F.octet_length("kept").cast("bigint").alias("n_bytes"), F.lit(0).cast("bigint").alias("n_spans"), "kept")
+    )
 
 
 def repeats_report(docs: DataFrame, size: int = 50) -> DataFrame:
