@@ -140,8 +140,17 @@ def scan_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.8) -
     fixed = F.concat(*[find_spans(text, kind, i, *rule) for i, (kind, *rule) in enumerate(FIXED_RULES)])
     tokens = find_spans(text, "random", len(FIXED_RULES), TOKEN, 0, 0)
     found = docs.select("doc_id", F.array_sort(fixed).alias("fixed"), tokens.alias("tokens"))
-    free = lambda t: ~F.exists("fixed", lambda f: (t["start"] < f["end"]) & (f["start"] < t["end"]))
-    random = F.filter("tokens", lambda t: free(t) & (randomness(t["value"], ratios) >= threshold))
+    # Spans are in order of start. Blocks of them that lie elsewhere are passed over as a whole.
+    blocks = F.transform(F.sequence(F.lit(1), F.size("fixed"), F.lit(BLOCK)), lambda first: bound(
+        F.slice("fixed", first, BLOCK),
+        lambda b: F.struct(F.get(b, F.lit(0))["start"].alias("start"), F.array_max(F.transform(b, lambda s: s["end"])).alias("end"), b.alias("spans")),
+    ))
+    blocks = F.when(F.size("fixed") > 0, blocks).otherwise(F.array())
+    overlap = lambda t, s: (t["start"] < s["end"]) & (s["start"] < t["end"])
+    taken = lambda t, within: F.exists(within, lambda b: overlap(t, b) & F.exists(b["spans"], lambda s: overlap(t, s)))
+    random = bound(blocks, lambda within: F.filter(
+        "tokens", lambda t: ~taken(t, within) & (randomness(t["value"], ratios) >= threshold)
+    ))
     return found.select("doc_id", "fixed", random.alias("random"))
 
 
