@@ -23,10 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import as_date
-from feedlens.operators import audience, churn, crawl, lifecycle, report, segments, team_games, team_ratings, visits
+from feedlens.operators import (
+    audience, churn, crawl, lifecycle, page_rank, report, rolling, segments, team_games, team_ratings, visits,
+)
 from feedlens.plans import event_log_load as log_load
 from feedlens.plans import crawl_jobs, report_jobs, segment_jobs
-from feedlens.plans.workspace import scratch_folder
+from feedlens.plans.workspace import scratch_folder, written
 from feedlens.sources import tables
 from feedlens.streaming import jobs as streams
 from feedlens.streaming import lapses
@@ -509,3 +511,11 @@ def team_season_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_forecast(spark: SparkSession, root: str, week=dt.date(2024, 5, 13)) -> DataFrame:
     return churn.churn_forecast(_feed(spark, root), week)
+
+
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return rolling.rolling_active_users(written(rolling.daily_user_sketches(_feed(spark, root)), "user-sketches"))
+
+
+def page_importance(spark: SparkSession, root: str) -> DataFrame:
+    return page_rank.page_importance(_fetched(spark, root))
