@@ -79,6 +79,8 @@ def write_warc(
     first = (
         captures.select("page_id", F.sha1("payload").alias("sha1"))
         .groupBy("sha1").agg(F.min("page_id").alias("first"))
+        # Lets adaptive execution split the join for a payload that very many pages share.
+        .hint("rebalance")
     )
     typed = captures.withColumn("sha1", F.sha1("payload")).join(first, "sha1")
     revisit = (F.octet_length("payload") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
