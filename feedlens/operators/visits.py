@@ -10,6 +10,8 @@ from feedlens.functions import action_count, day
 from feedlens.functions.dates import runs_of_events
 
 IDLE = "30 minutes"
+#: Rows that a task puts in order, on average, when senders are looked up.
+EVENTS_AT_ONCE = 500_000
 
 
 def user_sessions(feed: DataFrame, messages: DataFrame, idle: str = IDLE) -> DataFrame:
@@ -85,15 +87,17 @@ def message_source_attribution(messages: DataFrame, feed: DataFrame) -> DataFram
 
     Events are put in order per user and day, so that no user's whole history has to
     pass through one task. What a user brings along from earlier days is looked up
-    in one row per user and day.
+    in one row per user and day. Rows are dealt into more parts as the logs grow, before
+    anything sorts or groups them, so a task needs no more memory for longer logs.
     """
-    known = (
-        feed.where(F.col("source").isNotNull()).groupBy("user_id", "time").agg(F.min("source").alias("source"))
-        .withColumn("day", day("time"))
-    )
+    parts = (feed.count() + messages.count()) // EVENTS_AT_ONCE + 1
+    dealt = lambda rows: rows.repartition(parts, "user_id", "day")
+    named = dealt(feed.where(F.col("source").isNotNull()).select("user_id", "time", "source", day("time").alias("day")))
+    known = named.groupBy("user_id", "day", "time").agg(F.min("source").alias("source"))
     sent = messages.select("user_id", "receiver_id", "time", day("time").alias("day"))
     last_of_day = known.groupBy("user_id", "day").agg(F.max_by("source", "time").alias("last"))
-    days = last_of_day.unionByName(sent.select("user_id", "day", F.lit(None).cast("string").alias("last")).distinct())
+    sent_on = dealt(sent.select("user_id", "day")).distinct().withColumn("last", F.lit(None).cast("string"))
+    days = last_of_day.unionByName(sent_on).repartition(parts, "user_id")
     earlier = Window.partitionBy("user_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     brought = (
         days.withColumn("day", F.datediff("day", F.lit("1970-01-01")))
@@ -108,7 +112,7 @@ def message_source_attribution(messages: DataFrame, feed: DataFrame) -> DataFram
     # What was brought along has no time and comes first; feed rows come before messages of the same time.
     so_far = Window.partitionBy("user_id", "day").orderBy("time", "kind").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        events.withColumn("source", F.last("source", ignorenulls=True).over(so_far))
+        dealt(events).withColumn("source", F.last("source", ignorenulls=True).over(so_far))
         .where("kind = 2").select("user_id", "receiver_id", "time", "source")
     )
 

@@ -54,3 +54,16 @@ def test_source_at_the_time_of_a_message(spark):
     found = sorted((r["time"], r["source"] or "") for r in visits.message_source_attribution(sent, feed).where("user_id = 1").collect())
     assert found == sorted((at(t), s or "") for t, s in times.items() for _ in range(2))
     assert visits.message_source_attribution(sent, feed).where("user_id = 2 and source is null").count() == 1
+
+
+def test_longer_logs_are_dealt_into_more_parts(spark):
+    rows = [f"{user},2024-03-{day:02}T10:00:00" for user in range(40) for day in range(1, 29)]
+    sent = helpers.messages(spark, "user_id,time\n" + "\n".join(rows))
+    feed = helpers.feed(spark, "user_id,action,time,source\n0,view,2024-03-01T09:00:00,ads\n")
+    at_once, visits.EVENTS_AT_ONCE = visits.EVENTS_AT_ONCE, 40
+    try:
+        found = visits.message_source_attribution(sent, feed)
+        assert found.rdd.getNumPartitions() == (len(rows) + 1) // 40 + 1
+        assert found.count() == len(rows) and found.where("source = 'ads'").count() == 28
+    finally:
+        visits.EVENTS_AT_ONCE = at_once
