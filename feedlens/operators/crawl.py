@@ -42,6 +42,8 @@ BOXSCORE_NEEDLES = ("boxscore", ".html")
 STANDINGS = "standings"
 SCORES = "scores"
 
+# Anchors that a task holds before it passes them on, apart from those of one page.
+ANCHORS_AT_ONCE = 10_000
 ANCHOR_SCHEMA = "page_url string, pos int, href string, in_scope boolean"
 
 
@@ -76,23 +78,26 @@ def resolved_pages(fetched: DataFrame) -> DataFrame:
 
 
 def _anchor_batches(scope_tag: str | None, scope_class: str | None):
+    def frame(anchors: list[tuple]) -> pd.DataFrame:
+        urls, poss, hrefs, scoped = zip(*anchors) if anchors else ((), (), (), ())
+        return pd.DataFrame(
+            {
+                "page_url": pd.Series(urls, dtype=object),
+                "pos": pd.Series(poss, dtype="int32"),
+                "href": pd.Series(hrefs, dtype=object),
+                "in_scope": pd.Series(scoped, dtype=bool),
+            }
+        )
+
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        anchors: list[tuple] = []
         for pdf in batches:
-            urls, poss, hrefs, scoped = [], [], [], []
             for url, html in zip(pdf["page_url"], pdf["html"]):
-                for pos, href, in_scope in scan_anchors(html, scope_tag, scope_class):
-                    urls.append(url)
-                    poss.append(pos)
-                    hrefs.append(href)
-                    scoped.append(in_scope)
-            yield pd.DataFrame(
-                {
-                    "page_url": pd.Series(urls, dtype=object),
-                    "pos": pd.Series(poss, dtype="int32"),
-                    "href": pd.Series(hrefs, dtype=object),
-                    "in_scope": pd.Series(scoped, dtype=bool),
-                }
-            )
+                anchors += [(url, *anchor) for anchor in scan_anchors(html, scope_tag, scope_class)]
+                if len(anchors) >= ANCHORS_AT_ONCE:
+                    yield frame(anchors)
+                    anchors = []
+        yield frame(anchors)
 
     return run
 

@@ -4,6 +4,7 @@ crawl reaches a fixpoint)."""
 
 from html.parser import HTMLParser
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,15 @@ def root(request, data_root):
     return f"{data_root}/{request.param}"
 
 
+def test_anchors_are_passed_on_in_small_tables():
+    html = "".join(f"<a href='/{i}'>x</a>" for i in range(100))
+    pages = pd.DataFrame({"page_url": [f"{BASE}/{i}" for i in range(500)], "html": [html] * 500})
+    found = list(crawl._anchor_batches(None, None)(iter([pages, pages.head(0)])))
+    assert max(map(len, found)) < 10_100 and sum(map(len, found)) == 50_000
+    whole = pd.concat(found)
+    assert list(whole["href"]) == [f"/{i}" for i in range(100)] * 500 and list(whole["pos"]) == list(range(1, 101)) * 500
+
+
 def test_extract_links_matches_brute_force(spark, root):
     pages = usable_pages(spark, root)
     got = sorted((r.page_url, r.pos, r.href) for r in crawl.extract_links(tables.fetched_pages(spark, root)).collect())
