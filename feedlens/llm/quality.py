@@ -10,9 +10,9 @@ threshold is measured: one half of the trusted documents is scored by a model of
 the other half, and all but a share of `lost` of these must pass. The outcome
 depends on nothing but the texts and the labels.
 
-The trusted text is a sample of at most `SAMPLE_DOCS` documents labelled as
-good; the corpus counts cover every document. Counts travel as vectors, summed by
-bucket range.
+Every document labelled as good is trusted text, in the model as in the threshold;
+the corpus counts cover every document. Counts travel as vectors, summed by bucket
+range.
 
 Null and empty texts have no words, fail the fixed rules and score 0. Repeated
 rows are counted and judged each by itself. Without trusted documents only the fixed
@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.bucket_counts import count_buckets
 from feedlens.llm.common import add_columns, stored
+from feedlens.llm.jaccard_join import likely_among
 from feedlens.llm.shingles import run_hashes, word_hashes
 
-SAMPLE_DOCS = 20_000
 #: The least and greatest number of buckets, as powers of 2: a vector of 2^24 counts takes 128 MB.
 BUCKET_BITS = range(12, 25)
 SPACES = b" \t\n\x0b\x0c\r"
@@ -49,12 +49,13 @@ def buckets(text: bytes, bits: int) -> np.ndarray:
     return (np.concatenate([words, run_hashes(words, 2)]) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def trusted_sample(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """(text, half): texts labelled as good, dealt into halves 0 and 1."""
-    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    order = F.xxhash64("doc_id")
-    ids = good.orderBy(order, "doc_id").limit(sample_docs).withColumn("half", F.pmod(order, F.lit(2)).cast("int"))
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(ids), "doc_id").select("text", "half")
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, half): all texts labelled as good, dealt into halves 0 and 1."""
+    good = labels.where(F.col("quality") == 1).select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("good"))
+    half = F.pmod(F.xxhash64("good"), F.lit(2)).cast("int").alias("half")
+    # Only texts that are likely on the list are shuffled to meet it, however long it is.
+    likely = likely_among(docs.select("doc_id", "text"), good, "good")
+    return likely.join(good.distinct().hint("merge"), "good").select(F.col("text_good").cast("binary").alias("text"), half)
 
 
 def log_ratios(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
@@ -100,9 +101,10 @@ def passing_score(trusted: DataFrame, halves: list[np.ndarray], corpus: np.ndarr
             counts = text_counts(text or b"")
             yield (None if fails_rules(counts[0], counts[4]) else mean_ratio(text, models.value[half]),)
 
-    # At most one number for each document of the sample.
-    scores = sorted(r[0] for r in add_columns(trusted, [], ["text", "half"], score, "score double").dropna().collect())
-    return scores[int(lost * len(scores))] if scores else -np.inf
+    scores = stored(add_columns(trusted, [], ["text", "half"], score, "score double").dropna(), "trusted-scores")
+    # Spark keeps no more than the lowest scores, one for each document that may be lost.
+    passing = scores.orderBy("score").offset(int(lost * scores.count())).first()
+    return passing["score"] if passing else -np.inf
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, lost: float = 0.001) -> DataFrame:
@@ -110,7 +112,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, lost: float = 0.001) -> Da
     it, its score, and whether it is kept."""
     bits = bucket_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     count = lambda part: count_buckets(part, lambda text: buckets(text, bits), bits)
-    trusted = stored(trusted_sample(docs, labels), "trusted-documents")
+    trusted = stored(trusted_texts(docs, labels), "trusted-documents")
     corpus, halves = count(docs), [count(trusted.where(F.col("half") == k)) for k in (0, 1)]
     threshold = passing_score(trusted, halves, corpus, lost)
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(sum(halves), corpus).astype(np.float32))

@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from feedlens.llm import clause_grammar, quality, subword, toxicity
 from feedlens.llm.jobs import model_file
@@ -147,6 +148,15 @@ def test_quality_of_texts_without_a_label(spark):
     assert unlabelled.where("kept = base_failed").count() == 0
 
 
+def test_quality_learns_from_every_trusted_document(spark):
+    # Made-up texts: the last tenth of 22,000 trusted documents, by hash, shares no word with the others.
+    ids = [r["id"] for r in spark.range(22_000).orderBy(F.xxhash64("id")).collect()]
+    text = lambda letter: " ".join(f"{letter}{i}" for i in range(60))
+    docs = spark.createDataFrame([(n, text("a" if k < 20_000 else "b")) for k, n in enumerate(ids)], "doc_id bigint, text string")
+    found = quality.judge_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert found.where("kept").count() == 22_000
+
+
 def test_buckets_grow_with_the_corpus():
     bits = [quality.bucket_bits(4**k) for k in range(26)]
     assert bits[0] == 12 and bits[-1] == 24 and all(b - a in (0, 1) for a, b in zip(bits, bits[1:]))
