@@ -8,7 +8,7 @@ for box scores, file_name being the last segment of the page's URL.
 The jobs resolve the log to one page per URL, extract links from season
 index pages and stored schedule pages, and work out which pages remain to be
 fetched or stored.  Link extraction is the only Python step: a standard
-library HTML parser run per page inside `mapInArrow`; everything else is
+library HTML parser run per page inside `mapInPandas`; everything else is
 joins and aggregates that Spark partitions by URL or file name.
 """
 
@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +89,7 @@ def _anchor_batches(scope_tag: str | None, scope_class: str | None):
             }
         )
 
-    def run(batches: Iterable[pd.DataFrame | dict[str, Iterable]]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchors: list[tuple] = []
         for pdf in batches:
             for url, html in zip(pdf["page_url"], pdf["html"]):
@@ -98,35 +97,22 @@ def _anchor_batches(scope_tag: str | None, scope_class: str | None):
                 if len(anchors) >= ANCHORS_AT_ONCE:
                     yield frame(anchors)
                     anchors = []
+            del pdf  # its pages would stay in memory while the next ones are read
         yield frame(anchors)
 
     return run
 
 
-def _arrow_anchor_batches(scope_tag: str | None, scope_class: str | None):
-    """The same from Arrow batches, whose size in bytes Spark limits. Of all the pages in
-    one, only the page that is being parsed is a Python string."""
-    find = _anchor_batches(scope_tag, scope_class)
-    schema = pa.schema({"page_url": pa.string(), "pos": pa.int32(), "href": pa.string(), "in_scope": pa.bool_()})
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ({c: (value.as_py() for value in batch[c]) for c in ("page_url", "html")} for batch in batches)
-        for anchors in find(columns):
-            yield pa.RecordBatch.from_pandas(anchors, schema, preserve_index=False)
-
-    return run
-
-
 def page_anchors(
     pages: DataFrame, scope_tag: str | None = None, scope_class: str | None = None
 ) -> DataFrame:
     """(page_url, pos, href, in_scope) for every anchor of every page.
 
     `pages` has columns page_url and html.  Pages are parsed independently in
-    Python workers, one at a time, so the work spreads over all partitions.
+    Python workers, batch by batch, so the work spreads over all partitions.
     """
-    return pages.select("page_url", "html").mapInArrow(
-        _arrow_anchor_batches(scope_tag, scope_class), ANCHOR_SCHEMA
+    return pages.select("page_url", "html").mapInPandas(
+        _anchor_batches(scope_tag, scope_class), ANCHOR_SCHEMA
     )
 
 

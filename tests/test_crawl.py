@@ -2,11 +2,10 @@
 laws of the crawl steps (no failed fetch stored, reruns add nothing, the
 crawl reaches a fixpoint)."""
 
-import tracemalloc
+import weakref
 from html.parser import HTMLParser
 
 import pandas as pd
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,18 +134,15 @@ def test_anchors_are_passed_on_in_small_tables():
     assert list(whole["href"]) == [f"/{i}" for i in range(100)] * 500 and list(whole["pos"]) == list(range(1, 101)) * 500
 
 
-def test_long_pages_are_read_one_at_a_time():
-    html = "<a href='/é'>x</a>" + "text " * 20_000
-    batch = pa.RecordBatch.from_pydict({"page_url": [f"{BASE}/{i}" for i in range(300)] + [None], "html": [html] * 300 + [None]})
-    tracemalloc.start()
-    try:
-        found = list(crawl._arrow_anchor_batches(None, None)(iter([batch, batch.slice(0, 0)])))
-        assert tracemalloc.get_traced_memory()[1] < 3_000_000
-    finally:
-        tracemalloc.stop()
-    assert pa.Table.from_batches(found).to_pylist() == [
-        {"page_url": f"{BASE}/{i}", "pos": 1, "href": "/é", "in_scope": False} for i in range(300)
-    ]
+def test_parsed_pages_are_let_go_before_the_next_are_read():
+    def batches():
+        for _ in range(3):
+            pages = [pd.DataFrame({"page_url": [BASE], "html": ["<a href='/a'>x</a>"]})]
+            last = weakref.ref(pages[0])
+            yield pages.pop()
+            assert last() is None
+
+    assert sum(map(len, crawl._anchor_batches(None, None)(batches()))) == 3
 
 
 def test_extract_links_matches_brute_force(spark, root):
